@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.plans import behaviour as _behaviour
 from encore.plans import matrix as _matrix
 from encore.plans import pareto_reports as _pareto
+from encore.plans import questions as _questions
+from encore.plans import reports as _reports
 from encore.runtime import configure, scratch_path
 from encore.sources.store import load_store
 
@@ -75,3 +78,171 @@ def cumulative_revenue_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_spend_rank(spark: SparkSession, root: str) -> DataFrame:
     return _pareto.customer_spend_rank(_store(spark, root))
+
+
+# -- business questions --------------------------------------------------------
+
+
+def top_employee_by_customers(spark: SparkSession, root: str) -> DataFrame:
+    return _questions.top_employee_by_customers(_store(spark, root))
+
+
+def top_employees_by_customers_with_ties(spark: SparkSession, root: str) -> DataFrame:
+    return _questions.top_employees_by_customers_with_ties(_store(spark, root))
+
+
+def top_customer_by_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return _questions.top_customer_by_tracks(_store(spark, root))
+
+
+def top_manager_by_direct_reports(spark: SparkSession, root: str) -> DataFrame:
+    return _questions.top_manager_by_direct_reports(_store(spark, root))
+
+
+def top_playlists_by_profit(spark: SparkSession, root: str) -> DataFrame:
+    return _questions.top_playlists_by_profit(_store(spark, root))
+
+
+def playlist_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return _questions.playlist_revenue(_store(spark, root))
+
+
+def top_tracks_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    return _questions.top_tracks_per_genre(_store(spark, root))
+
+
+def management_chain(spark: SparkSession, root: str) -> DataFrame:
+    return _questions.management_chain(_store(spark, root))
+
+
+def support_rep_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return _questions.support_rep_revenue(_store(spark, root))
+
+
+def team_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return _questions.team_revenue_rollup(_store(spark, root))
+
+
+# -- sales reports -------------------------------------------------------------
+
+
+def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.monthly_revenue(_store(spark, root))
+
+
+def genre_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.genre_revenue_by_month(_store(spark, root))
+
+
+def media_type_share_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.media_type_share_by_country(_store(spark, root))
+
+
+def top_genre_per_country(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.top_genre_per_country(_store(spark, root))
+
+
+def artist_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.artist_revenue(_store(spark, root))
+
+
+def composer_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.composer_revenue(_store(spark, root))
+
+
+def country_invoice_stats(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.country_invoice_stats(_store(spark, root))
+
+
+def invoice_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.invoice_size_distribution(_store(spark, root))
+
+
+def invoice_total_check(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.invoice_total_check(_store(spark, root))
+
+
+def orphan_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.orphan_invoice_lines(_store(spark, root))
+
+
+def tracks_never_sold(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.tracks_never_sold(_store(spark, root))
+
+
+def customers_without_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.customers_without_purchases(_store(spark, root))
+
+
+def duplicate_artist_names(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.duplicate_artist_names(_store(spark, root))
+
+
+def country_spelling_map(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.country_spelling_map(_store(spark, root))
+
+
+def repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.repeated_deliveries(_store(spark, root))
+
+
+def promo_discount_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.promo_discount_by_month(_store(spark, root))
+
+
+def month_end_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return _reports.month_end_restatement(_store(spark, root))
+
+
+# -- customer behaviour --------------------------------------------------------
+
+
+def purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.purchase_gaps(_store(spark, root))
+
+
+def repeat_buyer_rate_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.repeat_buyer_rate_by_country(_store(spark, root))
+
+
+def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.rfm_scores(_store(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.cohort_retention(_store(spark, root))
+
+
+def genre_pair_copurchase(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.genre_pair_copurchase(_store(spark, root))
+
+
+def track_pair_copurchase(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.track_pair_copurchase(_store(spark, root))
+
+
+def approx_buyers_per_artist(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.approx_buyers_per_artist(_store(spark, root))
+
+
+def approx_playlist_reach(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.approx_playlist_reach(_store(spark, root))
+
+
+def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.approx_monthly_active_customers(_store(spark, root))
+
+
+def approx_spend_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.approx_spend_quantiles(_store(spark, root))
+
+
+def approx_invoice_amount_median_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.approx_invoice_amount_median_by_country(_store(spark, root))
+
+
+def store_questions_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the four business answers as one report table; returns the written table."""
+    path = out or scratch_path(spark, "store_questions_report")
+    _questions.store_questions_report(_store(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

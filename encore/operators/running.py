@@ -34,29 +34,29 @@ def ranked_running_sum(
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn("_rrs_pid", F.spark_partition_id())
     ranged = pin(ranged)
 
-    within = Window.partitionBy("_pid").orderBy(*order)
-    local = ranged.withColumn("_pos", F.row_number().over(within)).withColumn(
-        "_run", F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    within = Window.partitionBy("_rrs_pid").orderBy(*order)
+    local = ranged.withColumn("_rrs_pos", F.row_number().over(within)).withColumn(
+        "_rrs_run", F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
 
-    per_part = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = ranged.groupBy("_rrs_pid").agg(F.count(F.lit(1)).alias("_rrs_n"), F.sum(value).alias("_rrs_s"))
+    before = Window.orderBy("_rrs_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
-        "_pid",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_off"),
-        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_off"),
-        F.sum("_s").over(Window.partitionBy()).alias("_total"),
-        F.sum("_n").over(Window.partitionBy()).alias("_count"),
+        "_rrs_pid",
+        F.coalesce(F.sum("_rrs_n").over(before), F.lit(0)).alias("_rrs_n_off"),
+        F.coalesce(F.sum("_rrs_s").over(before), F.lit(0)).alias("_rrs_s_off"),
+        F.sum("_rrs_s").over(Window.partitionBy()).alias("_rrs_total"),
+        F.sum("_rrs_n").over(Window.partitionBy()).alias("_rrs_count"),
     )
-    out = local.join(F.broadcast(offsets), "_pid", "inner")
-    out = out.withColumn(position, (F.col("_pos") + F.col("_n_off")).cast("long")).withColumn(
-        cumulative, F.col("_run") + F.col("_s_off")
+    out = local.join(F.broadcast(offsets), "_rrs_pid", "inner")
+    out = out.withColumn(position, (F.col("_rrs_pos") + F.col("_rrs_n_off")).cast("long")).withColumn(
+        cumulative, F.col("_rrs_run") + F.col("_rrs_s_off")
     )
     if total:
-        out = out.withColumn(total, F.col("_total"))
+        out = out.withColumn(total, F.col("_rrs_total"))
     if count:
-        out = out.withColumn(count, F.col("_count"))
-    return out.drop("_pid", "_pos", "_run", "_n_off", "_s_off", "_total", "_count")
+        out = out.withColumn(count, F.col("_rrs_count"))
+    return out.drop("_rrs_pid", "_rrs_pos", "_rrs_run", "_rrs_n_off", "_rrs_s_off", "_rrs_total", "_rrs_count")

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 STORE_TABLES = [
@@ -39,6 +40,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(x):
+    if x is pd.NA or x is pd.NaT:
+        return None
     if hasattr(x, "to_pydatetime"):
         x = x.to_pydatetime()
     if isinstance(x, datetime.datetime) and x.tzinfo is not None:
