@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.plans import behaviour as _behaviour
+from encore.plans import encode as _encode
+from encore.plans import features as _features
 from encore.plans import matrix as _matrix
 from encore.plans import pareto_reports as _pareto
 from encore.plans import questions as _questions
@@ -246,3 +248,45 @@ def store_questions_report(spark: SparkSession, root: str, out: str | None = Non
     path = out or scratch_path(spark, "store_questions_report")
     _questions.store_questions_report(_store(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# -- customer features -------------------------------------------------------
+
+
+def customer_features(spark: SparkSession, root: str) -> DataFrame:
+    return _features.customer_features(_store(spark, root))
+
+
+def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _features.customer_summary(_store(spark, root))
+
+
+def favorite_genre(spark: SparkSession, root: str) -> DataFrame:
+    return _features.favorite_genre(_store(spark, root))
+
+
+def customer_profile_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return _features.customer_profile_by_country(_store(spark, root))
+
+
+# -- encodings ----------------------------------------------------------------
+
+
+def _summary(spark: SparkSession, root: str) -> DataFrame:
+    return _features.customer_summary(_store(spark, root))
+
+
+def customer_standardized(spark: SparkSession, root: str) -> DataFrame:
+    return _encode.customer_standardized(_summary(spark, root))
+
+
+def customer_one_hot(spark: SparkSession, root: str) -> DataFrame:
+    return _encode.customer_one_hot(_summary(spark, root))
+
+
+def customer_dummies(spark: SparkSession, root: str) -> DataFrame:
+    return _encode.customer_dummies(_summary(spark, root))
+
+
+def segmentation_feature_names(spark: SparkSession, root: str) -> DataFrame:
+    return _encode.segmentation_feature_names(_summary(spark, root))

@@ -49,7 +49,11 @@ def read_table(spark: SparkSession, root: str, name: str, validate: bool = True)
                     f"{name}.{field.name}: stored as {found[field.name].simpleString()}, "
                     f"declared {field.dataType.simpleString()}"
                 )
-    return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in wanted.fields])
+    found = {f.name: f.dataType for f in raw.schema.fields}
+    return raw.select(
+        *[raw[f.name] if found.get(f.name) == f.dataType else raw[f.name].cast(f.dataType).alias(f.name)
+          for f in wanted.fields]
+    )
 
 
 class Store:

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -77,5 +78,14 @@ def assert_frames_match(spark_df, expected_pdf, key: list[str], rel: float = 1e-
         got = got.sort_values(key, na_position="last").reset_index(drop=True)
         expected_pdf = expected_pdf.sort_values(key, na_position="last").reset_index(drop=True)
     for col in got.columns:
-        for i, (a, b) in enumerate(zip(got[col].tolist(), expected_pdf[col].tolist())):
+        a_col, b_col = got[col], expected_pdf[col]
+        if a_col.dtype.kind == "f" and b_col.dtype.kind in "fiu":
+            a_v = a_col.to_numpy(dtype=float)
+            b_v = b_col.to_numpy(dtype=float)
+            both_nan = np.isnan(a_v) & np.isnan(b_v)
+            close = np.abs(a_v - b_v) <= rel * np.maximum(1.0, np.abs(b_v))
+            bad = ~(both_nan | close)
+            assert not bad.any(), f"{col}: {a_v[bad][:3]} != {b_v[bad][:3]}"
+            continue
+        for i, (a, b) in enumerate(zip(a_col.tolist(), b_col.tolist())):
             assert _same(a, b, rel), f"{col} row {i}: {a!r} != {b!r}"
