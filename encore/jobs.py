@@ -17,7 +17,8 @@ from encore.plans import matrix as _matrix
 from encore.plans import pareto_reports as _pareto
 from encore.plans import questions as _questions
 from encore.plans import reports as _reports
-from encore.runtime import configure, scratch_path
+from encore.plans import segments as _segments
+from encore.runtime import configure, pin, scratch_path
 from encore.sources.store import load_store
 
 
@@ -290,3 +291,31 @@ def customer_dummies(spark: SparkSession, root: str) -> DataFrame:
 
 def segmentation_feature_names(spark: SparkSession, root: str) -> DataFrame:
     return _encode.segmentation_feature_names(_summary(spark, root))
+
+
+# -- segmentation --------------------------------------------------------------
+
+
+def kmeans_sse_k1(spark: SparkSession, root: str) -> DataFrame:
+    return _segments.sse_one_cluster(_summary(spark, root))
+
+
+def kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:
+    summary = pin(_summary(spark, root))
+    return _segments.kmeans_elbow(pin(_segments.customer_vectors(summary)), summary)
+
+
+def pca_projection(spark: SparkSession, root: str) -> DataFrame:
+    return _segments.pca_projection(pin(_summary(spark, root)))
+
+
+def customer_segmentation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Segment customers; writes elbow table, segments, profile and model."""
+    path = out or scratch_path(spark, "customer_segmentation")
+    return _segments.customer_segmentation(_summary(spark, root), out=path)
+
+
+def segment_profile(spark: SparkSession, root: str) -> DataFrame:
+    summary = pin(_summary(spark, root))
+    labels, _, _ = _segments.segment(summary)
+    return _segments.segment_profile(summary, labels)

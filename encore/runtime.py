@@ -66,10 +66,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
+    """Cut lineage by writing ``df`` as a Parquet table in the shared folder.
 
     Used where a nondeterministic step (partition ids, random splits) feeds
-    more than one branch, so a lost executor recomputes nothing different.
+    more than one branch, or where a loop would otherwise grow its plan: a
+    lost executor then re-reads durable files instead of recomputing
+    something different. Values computed before the write (such as a
+    partition id stored in a column) are fixed from then on. One job writes
+    the table; reading it back is lazy.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "pin")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
