@@ -18,6 +18,7 @@ from encore.plans import pareto_reports as _pareto
 from encore.plans import questions as _questions
 from encore.plans import reports as _reports
 from encore.plans import segments as _segments
+from encore.plans import value as _value
 from encore.runtime import configure, pin, scratch_path
 from encore.sources.store import load_store
 
@@ -319,3 +320,47 @@ def segment_profile(spark: SparkSession, root: str) -> DataFrame:
     summary = pin(_summary(spark, root))
     labels, _, _ = _segments.segment(summary)
     return _segments.segment_profile(summary, labels)
+
+
+# -- spend model -----------------------------------------------------------------
+
+
+def _model_data(spark: SparkSession, root: str):
+    """Model rows (summary plus segment, as feature vectors) and their layout."""
+    summary = pin(_summary(spark, root))
+    labels, _, _ = _segments.segment(summary)
+    return _value.prepare(summary, labels)
+
+
+def customer_value_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit the spend model on all customers; writes model, predictions, error
+    and feature contributions; returns the written predictions."""
+    data, layout = _model_data(spark, root)
+    path = out or scratch_path(spark, "customer_value_model")
+    preds, _ = _value.customer_value_model(data, layout, out=path)
+    return preds
+
+
+def spend_model_mae(spark: SparkSession, root: str) -> DataFrame:
+    data, layout = _model_data(spark, root)
+    preds, _ = _value.customer_value_model(data, layout)
+    return _value.mean_absolute_error(preds)
+
+
+def predicted_vs_actual_range(spark: SparkSession, root: str) -> DataFrame:
+    data, layout = _model_data(spark, root)
+    preds, _ = _value.customer_value_model(data, layout)
+    return _value.axis_range(preds)
+
+
+def shap_importance(spark: SparkSession, root: str) -> DataFrame:
+    from encore.plans.explain import shap_importance as _shap
+
+    data, layout = _model_data(spark, root)
+    model = _value.fit(data)
+    return _shap(model, data, layout)
+
+
+def spend_model_holdout(spark: SparkSession, root: str) -> DataFrame:
+    data, _ = _model_data(spark, root)
+    return _value.holdout_errors(data)
