@@ -364,3 +364,14 @@ def shap_importance(spark: SparkSession, root: str) -> DataFrame:
 def spend_model_holdout(spark: SparkSession, root: str) -> DataFrame:
     data, _ = _model_data(spark, root)
     return _value.holdout_errors(data)
+
+
+# -- loading --------------------------------------------------------------------
+
+
+def store_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate and clean the eleven raw tables; writes clean and quarantined
+    rows under ``out`` and returns the counts per table."""
+    from encore.plans.load import load_tables
+
+    return load_tables(spark, root, out or scratch_path(spark, "store_load"))
