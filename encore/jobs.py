@@ -375,3 +375,22 @@ def store_load(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     from encore.plans.load import load_tables
 
     return load_tables(spark, root, out or scratch_path(spark, "store_load"))
+
+
+# -- incremental loads -------------------------------------------------------------
+
+
+def incremental_invoice_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Upsert invoices by id in batches of arrival time; a rerun resumes."""
+    from encore.plans import incremental
+
+    configure(spark)
+    return incremental.incremental_invoice_load(spark, root, out or scratch_path(spark, "incremental_invoice_load"))
+
+
+def incremental_matrix_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Keep the consumption matrix current as invoices arrive; a rerun resumes."""
+    from encore.plans import incremental
+
+    configure(spark)
+    return incremental.incremental_matrix_refresh(spark, root, out or scratch_path(spark, "incremental_matrix_refresh"))
