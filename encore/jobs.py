@@ -394,3 +394,15 @@ def incremental_matrix_refresh(spark: SparkSession, root: str, out: str | None =
 
     configure(spark)
     return incremental.incremental_matrix_refresh(spark, root, out or scratch_path(spark, "incremental_matrix_refresh"))
+
+
+# -- nightly batch -------------------------------------------------------------------
+
+
+def insight_batch_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load, matrix, reports, segmentation and spend model in order; a rerun
+    skips finished outputs. Returns ``output, rows`` per output."""
+    from encore.plans import batch_run
+
+    configure(spark)
+    return batch_run.run(spark, root, out or scratch_path(spark, "insight_batch_run"))
