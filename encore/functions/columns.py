@@ -68,3 +68,18 @@ def sanitize_name(name: str) -> str:
     for ch in "[]<":
         name = name.replace(ch, "_")
     return name
+
+
+def coerce_numeric(col: str | Column) -> Column:
+    """The value as double, or null where it cannot be read as a number."""
+    return (F.col(col) if isinstance(col, str) else col).try_cast("double")
+
+
+def parse_date(col: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
+    """Text in ``fmt`` as a date; text in another form fails the query."""
+    return F.to_date(F.col(col) if isinstance(col, str) else col, fmt)
+
+
+def columns_of_type(df, *types: type) -> list[str]:
+    """Names of the columns whose Spark type is one of ``types``, in order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, types)]

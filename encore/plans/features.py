@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.columns import RECENCY_AS_OF, as_money, elapsed_days
+from encore.functions.columns import RECENCY_AS_OF, as_money, coerce_numeric, elapsed_days
 from encore.operators.modes import group_modes, wide_modes
 from encore.plans.matrix import MATRIX_CTE, MATRIX_GRAIN, customer_media_consumption_exact
 
@@ -121,7 +121,7 @@ def group_profile(df: DataFrame, group: str, count_name: str = "customers", empt
     """Per group: member count, mean of the numeric columns, mode of the categories."""
     categories = [c for c in CATEGORY_COLUMNS if c != group]
     means = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias(count_name), *[F.avg(F.col(c).cast("double")).alias(c) for c in NUMERIC_COLUMNS]
+        F.count(F.lit(1)).alias(count_name), *[F.avg(coerce_numeric(c)).alias(c) for c in NUMERIC_COLUMNS]
     )
     modal = wide_modes(df, [group], categories)
     out = means.join(modal, group, "left")
