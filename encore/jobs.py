@@ -325,17 +325,25 @@ def segment_profile(spark: SparkSession, root: str) -> DataFrame:
 # -- spend model -----------------------------------------------------------------
 
 
-def _model_data(spark: SparkSession, root: str):
-    """Model rows (summary plus segment, as feature vectors) and their layout."""
+def _model_data(spark: SparkSession, root: str, segments: str | None = None):
+    """Model rows (summary plus segment, as feature vectors) and their layout.
+
+    ``segments`` is a written segmentation table (``customer_id, cluster``)
+    to reuse; without it the seeded segmentation is fitted here.
+    """
     summary = pin(_summary(spark, root))
-    labels, _, _ = _segments.segment(summary)
+    if segments:
+        labels = spark.read.parquet(segments)
+    else:
+        labels, _, _ = _segments.segment(summary)
     return _value.prepare(summary, labels)
 
 
-def customer_value_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def customer_value_model(spark: SparkSession, root: str, out: str | None = None,
+                         segments: str | None = None) -> DataFrame:
     """Fit the spend model on all customers; writes model, predictions, error
     and feature contributions; returns the written predictions."""
-    data, layout = _model_data(spark, root)
+    data, layout = _model_data(spark, root, segments)
     path = out or scratch_path(spark, "customer_value_model")
     preds, _ = _value.customer_value_model(data, layout, out=path)
     return preds
