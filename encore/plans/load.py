@@ -39,6 +39,12 @@ REFERENCES: dict[str, list[tuple[str, str, str]]] = {
 
 _FLAG = "_unresolved"
 
+#: Keys the copies are collapsed on where they differ from the copy key. A
+#: line copy repeats its invoice_id too, so adding it finds the same copies
+#: while the collapse is hash-partitioned on invoice_id, the key of the
+#: following header check: the big table is shuffled once for both.
+COLLAPSE_KEYS = {"invoice_lines": ["invoice_id", "invoice_line_id"]}
+
 
 def flag_unresolved(table: DataFrame, raw: dict[str, DataFrame], checks: list[tuple[str, str, str]]) -> DataFrame:
     """``table`` plus a boolean column that is true where any reference fails.
@@ -68,7 +74,11 @@ def load_tables(spark: SparkSession, root: str, out: str, tables: list[str] | No
     counts = []
     for name in names:
         rows_read = raw[name].count()
-        distinct = raw[name].dropDuplicates(COPY_KEYS[name])
+        if name in COLLAPSE_KEYS:
+            keys = COLLAPSE_KEYS[name]
+            distinct = raw[name].repartition(keys[0]).dropDuplicates(keys)
+        else:
+            distinct = raw[name].dropDuplicates(COPY_KEYS[name])
         clean_path = os.path.join(out, "clean", name)
         quarantine_path = os.path.join(out, "quarantine", name)
         checks = REFERENCES.get(name)
