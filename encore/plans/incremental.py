@@ -163,9 +163,12 @@ def incremental_matrix_refresh(spark: SparkSession, root: str, target: str, batc
         _write_partition(new_ids, ids_path, seq)
         batch_ids = spark.read.parquet(ids_path).where(F.col("batch") == F.lit(seq)).select("invoice_id")
         heads = store.invoices.join(batch_ids, "invoice_id", "left_semi")
-        frames = {t: store.table(t) for t in ("invoice_lines", "customers", "tracks", "albums", "artists",
-                                              "genres", "media_types")}
-        delta = customer_media_consumption_exact(FrameStore(spark, {**frames, "invoices": heads}))
+        # Lines are cut to the batch's invoices before they are shuffled: the
+        # id list of one batch is small and is broadcast into the line scan.
+        lines = store.invoice_lines.join(batch_ids, "invoice_id", "left_semi")
+        frames = {t: store.table(t) for t in ("customers", "tracks", "albums", "artists", "genres", "media_types")}
+        delta = customer_media_consumption_exact(FrameStore(spark, {**frames, "invoices": heads,
+                                                                    "invoice_lines": lines}))
         _write_partition(delta, deltas_path, seq)
 
     run_batches(spark, store.invoices, target, batch_days, write_batch, stop_after)
