@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; a longer text is a chunk of its own.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(20_240_501).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -60,7 +60,7 @@ class Rolling:
     """Fingerprints of stretches of a byte array."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(21, int(len(data)).bit_length())
+        size = 1 << max(20, int(len(data)).bit_length())
         self.up, down = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * down[: len(data)], out=self.sums[1:])

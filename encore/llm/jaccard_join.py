@@ -34,7 +34,7 @@ CELLS, PARTS = 1 << 21, 32
 #: Salts of the orders that are intersected after the first one.
 OTHER_ORDERS = (0x51ED270B9F1C6A55, 0x2545F4914F6CDD1D)
 #: Postings that one task sorts at once.
-POSTINGS_PER_TASK = 2_000_000
+POSTINGS_PER_TASK = 1_000_000
 
 Batches = Iterator[pa.RecordBatch]
 

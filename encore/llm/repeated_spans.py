@@ -32,7 +32,7 @@ from encore.runtime import pin
 
 FIRST_DIGIT, DIGIT = 48, 40
 #: Runs, or windows, that one task sorts at once.
-RUNS_PER_TASK, WINDOWS_PER_TASK = 2_000_000, 2_000_000
+RUNS_PER_TASK, WINDOWS_PER_TASK = 400_000, 1_000_000
 
 Batches = Iterator[pa.RecordBatch]
 RUN = "anchor long, run long, doc_id long, first int, shift int, n int, known boolean"
@@ -150,8 +150,8 @@ def _compare_windows(batches: Batches, depth: int) -> Batches:
     table = table.take(pa.compute.sort_indices(table["anchor"]))
     anchors = table["anchor"].to_numpy()
     first = 0
-    while first < len(table):  # whole anchors, about a million windows at once
-        last = int(np.searchsorted(anchors, anchors[min(first + 16_000, len(table) - 1)], "right"))
+    while first < len(table):  # whole anchors, about 250,000 windows at once
+        last = int(np.searchsorted(anchors, anchors[min(first + 4_000, len(table) - 1)], "right"))
         part = table.slice(first, last - first).combine_chunks()
         first = last
         anchor, n, shift, known = (part[c].to_numpy() for c in ("anchor", "n", "shift", "known"))
