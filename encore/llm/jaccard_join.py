@@ -10,10 +10,12 @@ that pass under every order are verified on whole sets.
 
 Frequent shingles (a passage that thousands of texts quote) come last in
 every order. A fixed-size counting sketch of the whole corpus tells them
-apart, so the order is the same for all texts at any corpus size. Texts that
-consist of frequent shingles almost wholly, such as large groups of near
-copies, meet at the most typical text of each bucket first; only texts that
-this leaves in different components are then compared pair by pair.
+apart, so the order is the same for all texts at any corpus size. A prefix
+reaches its text's frequent shingles only after all its rare ones. So two texts
+that meet at frequent shingles alone share nothing else, and are candidates
+only if each has as many frequent shingles as a link needs. Such texts, mostly
+large groups of near copies, meet at the most typical one of each bucket
+first; only those that this leaves in different components are then paired.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ from encore.llm.bytetext import chunks, mix, shingle_fingerprints, word_fingerpr
 from encore.llm.components import connected_components
 from encore.runtime import pin
 
-#: Cells of the counting sketch of the corpus, and the parts in which tasks send it.
-CELLS, PARTS = 1 << 21, 32
+#: Cells in each of the two rows of the counting sketch, and the parts in which tasks send it.
+CELLS, PARTS = 1 << 20, 32
 #: Salts of the orders that are intersected after the first one.
 OTHER_ORDERS = (0x51ED270B9F1C6A55, 0x2545F4914F6CDD1D)
 #: Postings that one task sorts at once.
@@ -39,8 +41,13 @@ POSTINGS_PER_TASK = 1_000_000
 Batches = Iterator[pa.RecordBatch]
 
 
-def _cells(tokens: np.ndarray) -> np.ndarray:
-    return (tokens >> np.uint64(20)).astype(np.int64) & (CELLS - 1)
+def _cells(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (tokens >> np.uint64(44)).astype(np.int64), (tokens >> np.uint64(20)).astype(np.int64) & (CELLS - 1) | CELLS
+
+
+def _frequent(common: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    first, second = _cells(tokens)
+    return common[first] & common[second]
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -62,56 +69,58 @@ def _prefix_length(n, percent: int):
 
 
 def _common_cells(docs: DataFrame, size: int) -> np.ndarray:
-    """Cells of the sketch that hold frequent shingles, over all texts."""
+    """Cells of the sketch with far more shingles than chance puts there, over all texts."""
 
     def count(batches: Batches) -> Batches:
-        total = np.zeros(CELLS, np.uint32)
+        total = np.zeros(2 * CELLS, np.uint32)
         for batch in batches:
             for _, data, offsets in chunks(batch["text"]):
                 shingles, _ = shingle_fingerprints(*word_fingerprints(data, offsets), size)
-                np.add.at(total, _cells(shingles), np.uint32(1))
+                for cells in _cells(shingles):
+                    np.add.at(total, cells, np.uint32(1))
         parts = np.minimum(total, 65535).astype(np.uint16).reshape(PARTS, -1)
         yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "counts": [p.tobytes() for p in parts]})
 
     def add(parts):
-        total = np.zeros(CELLS // PARTS, np.uint64)
+        total = np.zeros(2 * CELLS // PARTS, np.uint64)
         for counts in parts["counts"]:
             total += np.frombuffer(counts.as_buffer(), np.uint16)
         return pa.table({"part": parts["part"][:1], "counts": [total.tobytes()]})
 
     shape = "part int, counts binary"
     parts = docs.select("text").mapInArrow(count, shape).groupBy("part").applyInArrow(add, shape).collect()
-    total = np.zeros((PARTS, CELLS // PARTS), np.uint64)
+    total = np.zeros((PARTS, 2 * CELLS // PARTS), np.uint64)
     for row in parts:
         total[row.part] = np.frombuffer(row.counts, np.uint64)
     total = total.reshape(-1)
-    return total > 2 * total.mean() + 64
+    usual = total.mean()
+    return total > usual + 2.5 * np.sqrt(usual) + 6
 
 
 def _prefixes(docs: DataFrame, common, size: int, percent: int) -> DataFrame:
-    """Per text: set size, set fingerprint, share of frequent shingles, rare and frequent prefix shingles."""
+    """Per text: set size, set fingerprint, number of frequent shingles, rare and frequent prefix shingles."""
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             sizes, keys = np.zeros(len(ids), np.int32), np.zeros(len(ids), np.int64)
-            typical = np.zeros(len(ids), np.float32)
+            typical = np.zeros(len(ids), np.int32)
             rare, frequent = [None] * len(ids), [None] * len(ids)
             for row, tokens in _sets(batch["text"], size):
-                late = common.value[_cells(tokens)]
+                late = _frequent(common.value, tokens)
                 first = tokens[~late][: _prefix_length(len(tokens), percent)]
-                sizes[row], typical[row] = len(tokens), late.mean() if len(tokens) else 0
+                sizes[row], typical[row] = len(tokens), late.sum()
                 keys[row] = mix(np.array([tokens.sum(dtype=np.uint64)]))[0].view(np.int64)
                 rare[row] = first.view(np.int64)
                 frequent[row] = tokens[late][: _prefix_length(len(tokens), percent) - len(first)].view(np.int64)
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(sizes), pa.array(keys), pa.array(typical), pa.array(rare, longs), pa.array(frequent, longs)],
-                ["doc_id", "n_shingles", "set_key", "typical", "rare", "frequent"],
+                ["doc_id", "n_shingles", "set_key", "n_typical", "rare", "frequent"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, n_shingles int, set_key long, typical float, rare array<long>, frequent array<long>"
+        cut, "doc_id long, n_shingles int, set_key long, n_typical int, rare array<long>, frequent array<long>"
     )
 
 
@@ -145,15 +154,15 @@ def _pairs_in_buckets(percent: int) -> Callable[[Batches], Batches]:
     return meet
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, common, size: int, percent: int) -> DataFrame:
-    """Those of the pairs ``(a, b)`` that pass the filters of the other orders and the exact comparison."""
+def _whole_sets(docs: DataFrame, ids: DataFrame, common, size: int, percent: int) -> DataFrame:
+    """Shingles of the texts in ``ids``, and their prefixes under the other orders."""
 
     def write(batches: Batches) -> Batches:
         for batch in batches:
             ids = batch["doc_id"]
             rows, cuts, wholes = [], [[] for _ in OTHER_ORDERS], []
             for row, tokens in _sets(batch["text"], size):
-                late = common.value[_cells(tokens)]
+                late = _frequent(common.value, tokens)
                 for cut, salt in zip(cuts, OTHER_ORDERS):
                     order = np.lexsort((mix(tokens ^ np.uint64(salt)), late))
                     cut.append(np.sort(tokens[order[: _prefix_length(len(tokens), percent)]]).tobytes())
@@ -161,6 +170,12 @@ def _linked(docs: DataFrame, pairs: DataFrame, common, size: int, percent: int)
                 wholes.append(tokens.tobytes())
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows, pa.int64())), *(pa.array(c, pa.binary()) for c in (*cuts, wholes))], ["id", "second", "third", "whole"])
 
+    return pin(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(write, "id long, second binary, third binary, whole binary"))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``(a, b)`` that pass the filters of the other orders and the exact comparison."""
+
     def common_count(x: pa.Scalar, y: pa.Scalar) -> tuple[int, int, int]:
         x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
         both = np.concatenate((x, y))
@@ -181,10 +196,6 @@ def _linked(docs: DataFrame, pairs: DataFrame, common, size: int, percent: int)
             counts = [common_count(x, y) for x, y in zip(batch["whole_a"], batch["whole_b"])]
             yield batch.select(["a", "b"]).filter(pa.array([i >= _needed(m, n, percent) for i, m, n in counts], pa.bool_()))
 
-    pairs = pin(pairs)
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = pin(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(write, "id long, second binary, third binary, whole binary"))
-
     def beside(rows: DataFrame, *columns: str) -> DataFrame:
         for end in ("a", "b"):
             side = sets.select(F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns))
@@ -213,7 +224,7 @@ def similar_text_components(docs: DataFrame, percent: int = 75, size: int = 5) -
     texts = pin(_prefixes(docs, common, size, percent))
     classes = texts.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     first = pin(texts.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", "n_shingles", "typical", "rare", "frequent", F.size("frequent").alias("n_frequent")))
+        "doc_id", "n_shingles", "n_typical", "rare", "frequent", F.size("frequent").alias("n_frequent")))
 
     n_postings = first.agg(F.sum(F.size("rare"))).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, n_postings // POSTINGS_PER_TASK + 1)
@@ -227,25 +238,32 @@ def similar_text_components(docs: DataFrame, percent: int = 75, size: int = 5) -
                >= F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent)))
         .select("a", "b", "n_a", "n_b")
     )
-    frequent = first.where("n_frequent > 0").select(F.explode("frequent").alias("token"), "doc_id", "n_shingles", "typical")
-    centre = frequent.groupBy("token").agg(F.max(F.struct("typical", (-F.col("doc_id")).alias("id"), "n_shingles")).alias("centre"))
+    rare = pin(rare)
+
+    needed = lambda m, n: F.ceil(percent * (m + n) / (100 + percent))
     near = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
-    ordered = lambda a, b, n_a, n_b: (
-        F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), F.when(a < b, n_a).otherwise(n_b).cast("long").alias("n_a"), F.when(a < b, n_b).otherwise(n_a).cast("long").alias("n_b"))
-    typical = frequent.join(centre, "token").where(near(F.col("n_shingles"), F.col("centre.n_shingles")) & (F.col("doc_id") != -F.col("centre.id"))).select(
-        *ordered(F.col("doc_id"), -F.col("centre.id"), F.col("n_shingles"), F.col("centre.n_shingles"))).distinct()
-    links = _linked(docs, rare.union(typical).distinct(), common, size, percent)
+    frequent = first.where((F.col("n_frequent") > 0) & (100 * F.col("n_typical") >= percent * F.col("n_shingles"))).select(
+        "doc_id", F.col("n_shingles").cast("long").alias("n"), "n_typical", "frequent")
+    ids = rare.select(F.col("a").alias("doc_id")).union(rare.select("b")).union(frequent.select("doc_id")).distinct()
+    sets = _whole_sets(docs, ids, common, size, percent)
+
+    met = frequent.select(F.explode("frequent").alias("token"), "doc_id", "n", "n_typical")
+    centre = met.groupBy("token").agg(F.max(F.struct((F.col("n_typical") / F.col("n")).alias("share"), (-F.col("doc_id")).alias("id"), "n")).alias("centre"))
+    x, y, m, n = F.col("doc_id"), -F.col("centre.id"), F.col("n"), F.col("centre.n")
+    typical = met.join(centre, "token").where(near(m, n) & (x != y) & (F.least(F.col("n_typical"), F.col("centre.share") * n + 0.5) >= needed(m, n))).select(
+        F.least(x, y).alias("a"), F.greatest(x, y).alias("b"), F.when(x < y, m).otherwise(n).alias("n_a"), F.when(x < y, n).otherwise(m).alias("n_b")).distinct()
+    links = _linked(rare.union(typical).distinct(), sets, percent)
 
     labels = connected_components(links)
-    apart = frequent.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "token", "doc_id", F.col("n_shingles").cast("long").alias("n"), F.coalesce("component_id", "doc_id").alias("part"))
+    apart = met.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "token", "doc_id", "n", "n_typical", F.coalesce("component_id", "doc_id").alias("part"))
     mixed = apart.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
     apart = pin(apart.join(mixed, "token", "left_semi"))
     x, y = apart.alias("x"), apart.alias("y")
     rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.part") != F.col("y.part"))
-                  & near(F.col("x.n"), F.col("y.n"))).select(
+                  & near(F.col("x.n"), F.col("y.n")) & (F.least("x.n_typical", "y.n_typical") >= needed(F.col("x.n"), F.col("y.n")))).select(
         F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct()
-    more = _linked(docs, rest, common, size, percent)
+    more = _linked(rest, sets, percent)
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
