@@ -36,7 +36,7 @@ CELLS, PARTS = 1 << 20, 32
 #: Salts of the orders that are intersected after the first one.
 OTHER_ORDERS = (0x51ED270B9F1C6A55, 0x2545F4914F6CDD1D)
 #: Postings that one task sorts at once.
-POSTINGS_PER_TASK = 1_000_000
+POSTINGS_PER_TASK = 300_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -157,18 +157,27 @@ def _pairs_in_buckets(percent: int) -> Callable[[Batches], Batches]:
 def _whole_sets(docs: DataFrame, ids: DataFrame, common, size: int, percent: int) -> DataFrame:
     """Shingles of the texts in ``ids``, and their prefixes under the other orders."""
 
+    names = ["id", "second", "third", "whole"]
+
+    def pack(ids: pa.Array, rows: list) -> pa.RecordBatch:
+        row, *sets = list(zip(*rows)) or [()] * 4
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(row, pa.int64())), *(pa.array(c, pa.binary()) for c in sets)], names)
+
     def write(batches: Batches) -> Batches:
         for batch in batches:
-            ids = batch["doc_id"]
-            rows, cuts, wholes = [], [[] for _ in OTHER_ORDERS], []
+            rows, n_tokens = [], 0
             for row, tokens in _sets(batch["text"], size):
                 late = _frequent(common.value, tokens)
-                for cut, salt in zip(cuts, OTHER_ORDERS):
+                cuts = []
+                for salt in OTHER_ORDERS:
                     order = np.lexsort((mix(tokens ^ np.uint64(salt)), late))
-                    cut.append(np.sort(tokens[order[: _prefix_length(len(tokens), percent)]]).tobytes())
-                rows.append(row)
-                wholes.append(tokens.tobytes())
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows, pa.int64())), *(pa.array(c, pa.binary()) for c in (*cuts, wholes))], ["id", "second", "third", "whole"])
+                    cuts.append(np.sort(tokens[order[: _prefix_length(len(tokens), percent)]]).tobytes())
+                rows.append((row, *cuts, tokens.tobytes()))
+                n_tokens += len(tokens)
+                if n_tokens > 500_000:
+                    yield pack(batch["doc_id"], rows)
+                    rows, n_tokens = [], 0
+            yield pack(batch["doc_id"], rows)
 
     return pin(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(write, "id long, second binary, third binary, whole binary"))
 
