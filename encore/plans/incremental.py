@@ -1,38 +1,39 @@
 """Incremental loads that survive a stop: invoices upserted by id, and the
 consumption matrix kept current as invoices arrive.
 
-Invoices are taken in batches of arrival time (``recorded_at``, the order in
-which rows reach the system): batch ``n`` holds the rows with ``recorded_at``
-after the last position reached and before the end of the n-th window of a
-fixed calendar grid. Each batch is written to its own partition
-``batch=<seq>`` with dynamic partition overwrite, then its sequence number
-and position are appended to a position log. A job stopped anywhere reruns
-the unfinished batch, whose write replaces its own partition, so nothing is
-lost or doubled; finished batches are never read again.
+Invoices are taken in batches of arrival time: batch ``n`` holds the rows whose
+``recorded_at`` lies in window ``n`` of a fixed calendar grid. Each batch is
+written to its own partition ``batch=<n>`` with dynamic partition overwrite, then
+the window and its number of rows are appended to a log. A run takes every
+window whose number of rows differs from the log, so rows delivered out of
+order, however late, bring their window up again. A job stopped anywhere redoes
+the unfinished window, whose write replaces its own partition: nothing is lost
+or doubled.
 
 The target tables are merged on read, the usual log-structured layout:
 
-* invoices: the row of the latest batch per ``invoice_id`` (upsert);
-* matrix: per-batch sums of the new invoices' sales, added up by grain. An
-  invoice id merged by an earlier batch is left out of later batches, so its
-  lines are added once.
+* invoices: the row that arrived last per ``invoice_id`` (upsert);
+* matrix: per-batch sums of the batch's sales, added up by grain. An invoice id
+  that another batch holds is left out, so its lines are added once.
 
-Every batch reads the tables with a filter on ``recorded_at`` that Parquet
-row-group statistics prune (files arrive in that order), and the merges are
-one shuffle on the key.
+Every batch reads the invoices with a filter on ``recorded_at`` that Parquet
+row-group statistics prune. The lines are read once in a run, for all its
+windows together.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
+import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.columns import as_money
 from encore.plans.matrix import MATRIX_GRAIN, customer_media_consumption_exact
+from encore.runtime import scratch_path
 from encore.sources.store import FrameStore, load_store
 
 #: Origin of the batch grid; windows are counted from it so that batch
@@ -40,80 +41,54 @@ from encore.sources.store import FrameStore, load_store
 GRID_ORIGIN = _dt.datetime(2000, 1, 1)
 #: Default batch width in days of arrival time.
 BATCH_DAYS = 90
-_EPOCH = _dt.datetime(1970, 1, 1)
 
 INVOICE_TARGET_COLUMNS = ["invoice_id", "customer_id", "invoice_date", "billing_country", "total", "recorded_at"]
 
 
-class PositionLog:
-    """Append-only log of finished batches: ``seq`` and ``position`` (the
-    largest ``recorded_at`` merged so far)."""
+class WindowLog:
+    """Append-only log of finished windows: ``batch``, ``rows`` (invoice rows read) and ``entry`` (order of writing)."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def last(self) -> tuple[int, _dt.datetime | None]:
+    def read(self) -> dict[int, int]:
+        """Rows of each finished window when it was last written."""
         try:
-            row = self.spark.read.schema("seq long, position_micros long").json(self.path).agg(
-                F.max_by("position_micros", "seq").alias("micros"), F.max("seq").alias("seq")
-            ).first()
+            log = self.spark.read.schema("batch long, rows long, entry long").json(self.path)
         except AnalysisException:
-            return -1, None
-        if row is None or row["seq"] is None:
-            return -1, None
-        return int(row["seq"]), _EPOCH + _dt.timedelta(microseconds=int(row["micros"]))
-
-    def append(self, seq: int, position: _dt.datetime) -> None:
-        # Kept as whole microseconds: text timestamps would round them.
-        micros = (position - _EPOCH) // _dt.timedelta(microseconds=1)
-        self.spark.createDataFrame([(seq, micros)], "seq long, position_micros long").coalesce(1).write.mode(
-            "append"
-        ).json(self.path)
-
-
-def pending_windows(invoices: DataFrame, position: _dt.datetime | None, batch_days: int) -> list[int]:
-    """Grid windows, in order, that hold rows arriving after ``position``.
-
-    Only the first and last window are looked up (one aggregate); windows in
-    between are taken even if empty, which costs an empty batch at most.
-    """
-    rows = invoices if position is None else invoices.where(F.col("recorded_at") > F.lit(position))
-    bounds = rows.agg(F.min("recorded_at").alias("lo"), F.max("recorded_at").alias("hi")).first()
-    if bounds["lo"] is None:
-        return []
-    first = (bounds["lo"] - GRID_ORIGIN).days // batch_days
-    last = (bounds["hi"] - GRID_ORIGIN).days // batch_days
-    return list(range(first, last + 1))
-
-
-def run_batches(spark: SparkSession, invoices: DataFrame, state: str, batch_days: int, write_batch,
-                stop_after: int | None = None) -> int:
-    """Feed every pending batch to ``write_batch(rows, seq)``; returns batches run.
-
-    ``rows`` are the invoices of the batch; ``write_batch`` must replace the
-    partition ``seq`` it writes. ``stop_after`` ends the run early (a stop).
-    """
-    log = PositionLog(spark, os.path.join(state, "_positions"))
-    seq, position = log.last()
-    done = 0
-    for window in pending_windows(invoices, position, batch_days):
-        if stop_after is not None and done >= stop_after:
-            break
-        lo = GRID_ORIGIN + _dt.timedelta(days=window * batch_days)
-        hi = lo + _dt.timedelta(days=batch_days)
-        rows = invoices.where((F.col("recorded_at") >= F.lit(lo)) & (F.col("recorded_at") < F.lit(hi)))
-        if position is not None:
-            rows = rows.where(F.col("recorded_at") > F.lit(position))
-        reached = rows.agg(F.max("recorded_at")).first()[0]
-        if reached is None:
-            continue
-        seq += 1
-        write_batch(rows, seq)
-        log.append(seq, reached)
-        position = reached
-        done += 1
-    return done
+            return {}
+        return {r["batch"]: r["rows"] for r in log.groupBy("batch").agg(F.max_by("rows", "entry").alias("rows")).collect()}
+
+    def append(self, batch: int, rows: int) -> None:
+        self.spark.createDataFrame([(batch, rows, time.time_ns())], "batch long, rows long, entry long").coalesce(1).write.mode(
+            "append").json(self.path)
+
+
+def window_of(column: str, batch_days: int) -> Column:
+    """Grid window of an arrival time."""
+    return F.floor(F.datediff(F.col(column), F.lit(GRID_ORIGIN.date())) / batch_days).cast("long")
+
+
+def changed_windows(invoices: DataFrame, log: WindowLog, batch_days: int) -> dict[int, int]:
+    """Windows, in order, whose number of rows isn't the logged one, with that number."""
+    counts = invoices.groupBy(window_of("recorded_at", batch_days).alias("batch")).count().collect()
+    known = log.read()
+    return {r["batch"]: r["count"] for r in sorted(counts) if known.get(r["batch"]) != r["count"]}
+
+
+def window_rows(invoices: DataFrame, batch: int, batch_days: int) -> DataFrame:
+    """The invoices that arrived in one window."""
+    lo = GRID_ORIGIN + _dt.timedelta(days=batch * batch_days)
+    hi = lo + _dt.timedelta(days=batch_days)
+    return invoices.where((F.col("recorded_at") >= F.lit(lo)) & (F.col("recorded_at") < F.lit(hi)))
+
+
+def latest_rows(invoices: DataFrame) -> DataFrame:
+    """One row per ``invoice_id``, the one that arrived last."""
+    rest = [c for c in invoices.columns if c not in ("invoice_id", "recorded_at")]
+    last = invoices.groupBy("invoice_id").agg(F.max(F.struct("recorded_at", *rest)).alias("_r"))
+    return last.select(*[F.col(c) if c == "invoice_id" else F.col(f"_r.{c}").alias(c) for c in invoices.columns])
 
 
 def _write_partition(df: DataFrame, path: str, seq: int) -> None:
@@ -126,11 +101,10 @@ def incremental_invoice_load(spark: SparkSession, root: str, target: str, batch_
     """Upsert invoices batch by batch into ``target``; returns the merged table."""
     invoices = load_store(spark, root).invoices
     rows_path = os.path.join(target, "rows")
-
-    def write_batch(rows: DataFrame, seq: int) -> None:
-        _write_partition(rows.dropDuplicates(["invoice_id"]), rows_path, seq)
-
-    run_batches(spark, invoices, target, batch_days, write_batch, stop_after)
+    log = WindowLog(spark, os.path.join(target, "_windows"))
+    for batch, rows in list(changed_windows(invoices, log, batch_days).items())[:stop_after]:
+        _write_partition(latest_rows(window_rows(invoices, batch, batch_days)), rows_path, batch)
+        log.append(batch, rows)
     return merged_invoices(spark, rows_path)
 
 
@@ -138,7 +112,7 @@ def merged_invoices(spark: SparkSession, rows_path: str) -> DataFrame:
     """The latest row per ``invoice_id`` over all batches."""
     stored = spark.read.parquet(rows_path)
     cols = [c for c in INVOICE_TARGET_COLUMNS if c != "invoice_id"]
-    latest = stored.groupBy("invoice_id").agg(F.max_by(F.struct(*cols), "batch").alias("_r"))
+    latest = stored.groupBy("invoice_id").agg(F.max_by(F.struct(*cols), "recorded_at").alias("_r"))
     return latest.select(
         "invoice_id", *[as_money(f"_r.{c}").alias(c) if c == "total" else F.col(f"_r.{c}").alias(c) for c in cols]
     )
@@ -152,26 +126,31 @@ def incremental_matrix_refresh(spark: SparkSession, root: str, target: str, batc
     ids_path = os.path.join(target, "merged_ids")
     deltas_path = os.path.join(target, "deltas")
 
-    def write_batch(rows: DataFrame, seq: int) -> None:
-        new = rows.dropDuplicates(["invoice_id"])
+    log = WindowLog(spark, os.path.join(target, "_windows"))
+    changed = dict(list(changed_windows(store.invoices, log, batch_days).items())[:stop_after])
+    if not changed:
+        return current_matrix(spark, deltas_path)
+
+    windows = store.invoices.select("invoice_id", window_of("recorded_at", batch_days).alias("batch")).where(F.col("batch").isin(list(changed)))
+    of_invoice = windows.groupBy("invoice_id").agg(F.min("batch").alias("batch"))
+    lines_path = scratch_path(spark, "window-lines")
+    store.invoice_lines.join(of_invoice, "invoice_id").write.partitionBy("batch").parquet(lines_path)
+    lines = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in store.invoice_lines.schema)}, batch long").parquet(lines_path)
+
+    for batch, rows in changed.items():
+        new = window_rows(store.invoices, batch, batch_days).select("invoice_id").distinct()
         try:
-            earlier = spark.read.parquet(ids_path).where(F.col("batch") < F.lit(seq)).select("invoice_id")
-            new = new.join(earlier, "invoice_id", "left_anti")
+            other = spark.read.parquet(ids_path).where(F.col("batch") != F.lit(batch)).select("invoice_id")
+            new = new.join(other, "invoice_id", "left_anti")
         except AnalysisException:
             pass
-        new_ids = new.select("invoice_id")
-        _write_partition(new_ids, ids_path, seq)
-        batch_ids = spark.read.parquet(ids_path).where(F.col("batch") == F.lit(seq)).select("invoice_id")
-        heads = store.invoices.join(batch_ids, "invoice_id", "left_semi")
-        # Lines are cut to the batch's invoices before they are shuffled: the
-        # id list of one batch is small and is broadcast into the line scan.
-        lines = store.invoice_lines.join(batch_ids, "invoice_id", "left_semi")
+        _write_partition(new, ids_path, batch)
+        ids = spark.read.parquet(ids_path).where(F.col("batch") == F.lit(batch)).select("invoice_id")
         frames = {t: store.table(t) for t in ("customers", "tracks", "albums", "artists", "genres", "media_types")}
-        delta = customer_media_consumption_exact(FrameStore(spark, {**frames, "invoices": heads,
-                                                                    "invoice_lines": lines}))
-        _write_partition(delta, deltas_path, seq)
-
-    run_batches(spark, store.invoices, target, batch_days, write_batch, stop_after)
+        frames["invoices"] = window_rows(store.invoices, batch, batch_days).join(ids, "invoice_id", "left_semi")
+        frames["invoice_lines"] = lines.where(F.col("batch") == F.lit(batch)).drop("batch").join(ids, "invoice_id", "left_semi")
+        _write_partition(customer_media_consumption_exact(FrameStore(spark, frames)), deltas_path, batch)
+        log.append(batch, rows)
     return current_matrix(spark, deltas_path)
 
 

@@ -56,7 +56,8 @@ def direct_reports(store) -> DataFrame:
         .groupBy(F.col("reports_to").alias("employee_id"))
         .agg(F.count(F.lit(1)).alias("reports"))
     )
-    return emps.select("employee_id", "first_name", "last_name", "title").join(counts, "employee_id", "inner")
+    return emps.select("employee_id", "first_name", "last_name", "title").join(counts, "employee_id", "left").withColumn(
+        "reports", F.coalesce("reports", F.lit(0)))
 
 
 def top_manager_by_direct_reports(store) -> DataFrame:

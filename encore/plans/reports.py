@@ -194,7 +194,7 @@ def orphan_invoice_lines(store) -> DataFrame:
 
 
 def tracks_never_sold(store) -> DataFrame:
-    named = store.invoice_lines.select("track_id")
+    named = store.invoice_lines.select("track_id").distinct()
     return store.tracks.join(named, "track_id", "left_anti").select(
         "track_id", "name", "album_id", "media_type_id", "genre_id"
     )
@@ -203,7 +203,7 @@ def tracks_never_sold(store) -> DataFrame:
 def customers_without_purchases(store) -> DataFrame:
     heads = clean_invoices(store, ["invoice_id", "customer_id"])
     with_lines = heads.join(store.invoice_lines.select("invoice_id"), "invoice_id", "left_semi")
-    buyers = with_lines.select("customer_id")
+    buyers = with_lines.select("customer_id").distinct()
     idle = store.customers.join(buyers, "customer_id", "left_anti")
     empty = (
         heads.join(store.invoice_lines.select("invoice_id"), "invoice_id", "left_anti")

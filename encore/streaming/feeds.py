@@ -23,13 +23,17 @@ from encore.sources.schemas import STORE_SCHEMAS
 from encore.sources.store import read_table
 
 
+#: Keeps the state of streams on local disk, backed up to their checkpoint.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """The store table ``name`` under ``root`` as a stream of its rows.
 
     ``root/name.parquet`` may be one file or a folder of part files; both
     are matched by one glob. ``files_per_trigger`` bounds each micro-batch.
     """
-    configure(spark)
+    configure(spark).conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     read_table(spark, root, name)  # fails on a missing column or wrong type
     reader = spark.readStream.schema(STORE_SCHEMAS[name])
     if files_per_trigger:

@@ -1,14 +1,10 @@
 """Running sales figures from the invoice and invoice-line feeds.
 
-Redelivered invoice copies are equal in every column, ``recorded_at``
-included, so they arrive together; de-duplicating on ``(invoice_id,
-recorded_at)`` under a watermark on ``recorded_at`` drops them while the
-de-duplication state is purged as the watermark passes. Aggregates are keyed
-by sale date, arrival date or country: their state holds one row per group,
-so late rows (up to months after the sale) still update their group.
-
-Invoice lines carry no arrival time, so their copy state keeps every line id
-seen; it is spread over the state store partitions by ``invoice_line_id``.
+Redelivered copies are dropped by id. Rows may arrive in any order and months
+late, so no watermark purges the ids seen: they stay in the state store, spread
+over its partitions, and on disk rather than in memory. Aggregates hold one row
+of state per sale date, arrival date or country, and any late row still
+updates its group.
 """
 
 from __future__ import annotations
@@ -20,21 +16,9 @@ from encore.functions.columns import as_money, line_amount, normalized_country
 from encore.sources.store import read_table
 from encore.streaming.feeds import run_complete, table_stream
 
-#: How long after a row's arrival a redelivered copy may still come.
-COPY_WATERMARK = "1 day"
-
-
 def distinct_invoices(stream: DataFrame) -> DataFrame:
-    """The invoice stream with redelivered copies dropped.
-
-    Watermarks need a zoned timestamp; the wall-clock arrival time read as
-    UTC keeps its order, which is all the watermark uses.
-    """
-    return (
-        stream.withColumn("_arrival", F.col("recorded_at").cast("timestamp"))
-        .withWatermark("_arrival", COPY_WATERMARK)
-        .dropDuplicates(["invoice_id", "_arrival"])
-    )
+    """The invoice stream with redelivered copies dropped."""
+    return stream.dropDuplicates(["invoice_id"])
 
 
 def _seconds(col: str):
