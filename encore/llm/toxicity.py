@@ -35,6 +35,8 @@ TOXIC_ROWS, OTHER_ROWS = 2000, 4000
 #: Words of other texts that the machine is trained on at most.
 OTHER_WORDS = 20_000
 ROUNDS = 3
+#: Words and texts that numpy works on together.
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 30_000, 200
 THRESHOLD = 0.7
 
 _SIGNS = bytes(k for k in range(1, 128) if not chr(k).isalnum())
@@ -88,6 +90,8 @@ def _sizes(words: list[bytes]) -> np.ndarray:
 
 def word_scores(words: list[bytes], table: np.ndarray) -> np.ndarray:
     """Inner product of each word, scaled to length one, with a table of subsequence weights."""
+    if len(words) > WORDS_AT_ONCE:
+        return np.concatenate([word_scores(words[k : k + WORDS_AT_ONCE], table) for k in range(0, len(words), WORDS_AT_ONCE)])
     total, size = np.zeros((2, len(words)))
     for word, place, weight in subsequences(words):
         total += weight * np.bincount(word, table[place], len(words))
@@ -151,15 +155,22 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
 
     # First guess: subsequences without gaps that far more toxic texts hold than chance explains.
     share = toxic.mean()
-    word, place, _ = next(subsequences(words))
-    order = np.argsort(word, kind="stable")
-    word, place = word[order], place[order]
+    plain = []
+    for k in range(0, len(words), WORDS_AT_ONCE):
+        word, place, _ = next(subsequences(words[k : k + WORDS_AT_ONCE]))
+        plain.append(np.stack((word + k, place)).astype(np.int32))
+    word, place = np.concatenate(plain, 1)  # in the order of the words
+    del plain
     first = np.searchsorted(word, np.arange(len(words) + 1))
-    held = np.diff(first)[word_of]
-    at = np.arange(held.sum()) + np.repeat(first[word_of] - np.cumsum(held) + held, held)
-    held_by = np.unique(np.repeat(text_of, held) * TABLE + place[at])
-    n_toxic = np.bincount(held_by % TABLE, toxic[held_by // TABLE], TABLE)
-    n_other = np.bincount(held_by % TABLE, minlength=TABLE) - n_toxic
+    n_toxic, n_other = np.zeros((2, TABLE))
+    for k in range(0, len(toxic), TEXTS_AT_ONCE):  # the pairs are in the order of the texts
+        part = slice(*np.searchsorted(text_of, (k, k + TEXTS_AT_ONCE)))
+        held = np.diff(first)[word_of[part]]
+        at = np.arange(held.sum()) + np.repeat(first[word_of[part]] - np.cumsum(held) + held, held)
+        held_by = np.unique(np.repeat(text_of[part], held) * TABLE + place[at])
+        marked = toxic[held_by // TABLE]
+        n_toxic += np.bincount(held_by[marked] % TABLE, minlength=TABLE)
+        n_other += np.bincount(held_by[~marked] % TABLE, minlength=TABLE)
     n, rate = n_toxic + n_other, (n_toxic + share) / (n_toxic + n_other + 1)
     surprise = n * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share))) * np.sign(rate - share)
     score = np.bincount(word, surprise[place], len(words)) / np.sqrt(np.maximum(np.diff(first), 1))
