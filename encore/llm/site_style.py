@@ -42,6 +42,9 @@ LEAST_IMPORTANCE = 0.3
 #: Different pages that a node needs before its importance tells anything.
 LEAST_PAGES = 5
 
+#: Parts into which every host's pages are dealt, so that a large site isn't one task's.
+HOST_PARTS = 64
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -149,6 +152,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         style_importance(pages)
         .where((F.col("n_pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE) & ~F.col("path").rlike("/(article|main)([./]|$)"))
         .groupBy("host").agg(F.collect_set("path").alias("poor"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<long>")))
     )
 
     def extract(batches: Batches) -> Batches:
@@ -164,5 +168,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(np.fromiter(map(len, texts), np.int64, len(texts)))],
                 ["page_id", "url", "text", "n_chars"])
 
-    return pages.select("page_id", "url", "html", _host().alias("host")).join(poor, "host", "left").mapInArrow(
+    return pages.select("page_id", "url", "html", _host().alias("host"), F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS)).alias("part")).join(poor, ["host", "part"], "left").mapInArrow(
         extract, "page_id long, url string, text string, n_chars long")
