@@ -8,6 +8,9 @@ session's checkpoint folder unless an output path is given.
 
 from __future__ import annotations
 
+import os
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.plans import behaviour as _behaviour
@@ -69,10 +72,18 @@ def pareto_top_artists_of_all(spark: SparkSession, root: str) -> DataFrame:
     return _pareto.pareto_top_artists_of_all(_store(spark, root))
 
 
-def pareto_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the five Pareto tables as one report table; returns the written table."""
+def _matrix_for(spark: SparkSession, root: str, matrix: str | None) -> DataFrame:
+    """The consumption matrix written at ``matrix``, else one built now and kept for several passes."""
+    return spark.read.parquet(matrix) if matrix else pin(_matrix.customer_media_consumption(_store(spark, root)))
+
+
+def pareto_report(spark: SparkSession, root: str, out: str | None = None, matrix: str | None = None) -> DataFrame:
+    """Write the five Pareto tables as one report table; returns the written table.
+
+    ``matrix`` is a written consumption matrix to start from.
+    """
     path = out or scratch_path(spark, "pareto_report")
-    _pareto.pareto_report(_store(spark, root)).write.mode("overwrite").parquet(path)
+    _pareto.pareto_report(_store(spark, root), _matrix_for(spark, root, matrix)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -256,11 +267,11 @@ def store_questions_report(spark: SparkSession, root: str, out: str | None = Non
 
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
-    return _features.customer_features(_store(spark, root))
+    return _features.customer_features(_store(spark, root), _matrix_for(spark, root, None))
 
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _features.customer_summary(_store(spark, root))
+    return _summary(spark, root)
 
 
 def favorite_genre(spark: SparkSession, root: str) -> DataFrame:
@@ -274,8 +285,8 @@ def customer_profile_by_country(spark: SparkSession, root: str) -> DataFrame:
 # -- encodings ----------------------------------------------------------------
 
 
-def _summary(spark: SparkSession, root: str) -> DataFrame:
-    return _features.customer_summary(_store(spark, root))
+def _summary(spark: SparkSession, root: str, matrix: str | None = None) -> DataFrame:
+    return _features.customer_summary(_store(spark, root), _matrix_for(spark, root, matrix))
 
 
 def customer_standardized(spark: SparkSession, root: str) -> DataFrame:
@@ -310,10 +321,13 @@ def pca_projection(spark: SparkSession, root: str) -> DataFrame:
     return _segments.pca_projection(pin(_summary(spark, root)))
 
 
-def customer_segmentation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Segment customers; writes elbow table, segments, profile and model."""
+def customer_segmentation(spark: SparkSession, root: str, out: str | None = None, matrix: str | None = None) -> DataFrame:
+    """Segment customers; writes elbow table, segments, profile and model.
+
+    ``matrix`` is a written consumption matrix to start from.
+    """
     path = out or scratch_path(spark, "customer_segmentation")
-    return _segments.customer_segmentation(_summary(spark, root), out=path)
+    return _segments.customer_segmentation(_summary(spark, root, matrix), out=path)
 
 
 def segment_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -325,13 +339,14 @@ def segment_profile(spark: SparkSession, root: str) -> DataFrame:
 # -- spend model -----------------------------------------------------------------
 
 
-def _model_data(spark: SparkSession, root: str, segments: str | None = None):
+def _model_data(spark: SparkSession, root: str, segments: str | None = None, matrix: str | None = None):
     """Model rows (summary plus segment, as feature vectors) and their layout.
 
     ``segments`` is a written segmentation table (``customer_id, cluster``)
-    to reuse; without it the seeded segmentation is fitted here.
+    to reuse; without it the seeded segmentation is fitted here. ``matrix`` is
+    a written consumption matrix to start from.
     """
-    summary = pin(_summary(spark, root))
+    summary = pin(_summary(spark, root, matrix))
     if segments:
         labels = spark.read.parquet(segments)
     else:
@@ -340,10 +355,10 @@ def _model_data(spark: SparkSession, root: str, segments: str | None = None):
 
 
 def customer_value_model(spark: SparkSession, root: str, out: str | None = None,
-                         segments: str | None = None) -> DataFrame:
+                         segments: str | None = None, matrix: str | None = None) -> DataFrame:
     """Fit the spend model on all customers; writes model, predictions, error
     and feature contributions; returns the written predictions."""
-    data, layout = _model_data(spark, root, segments)
+    data, layout = _model_data(spark, root, segments, matrix)
     path = out or scratch_path(spark, "customer_value_model")
     preds, _ = _value.customer_value_model(data, layout, out=path)
     return preds
@@ -407,10 +422,17 @@ def incremental_matrix_refresh(spark: SparkSession, root: str, out: str | None =
 # -- nightly batch -------------------------------------------------------------------
 
 
-def insight_batch_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load, matrix, reports, segmentation and spend model in order; a rerun
-    skips finished outputs. Returns ``output, rows`` per output."""
+def insight_batch_run(spark: SparkSession, root: str, out: str | None = None, run_id: str | None = None,
+                      steps: list[str] | None = None) -> DataFrame:
+    """Load, matrix, reports, segmentation and spend model in order, or some of
+    these ``steps``. Returns ``output, rows`` per output.
+
+    Outputs go to the folder ``run_id`` (today's date unless given) under
+    ``out``. A rerun with the same id skips what is finished; another id starts
+    anew from the tables as they are then.
+    """
     from encore.plans import batch_run
 
     configure(spark)
-    return batch_run.run(spark, root, out or scratch_path(spark, "insight_batch_run"))
+    folder = os.path.join(out or scratch_path(spark, "insight_batch_run"), run_id or date.today().isoformat())
+    return batch_run.run(spark, root, folder, steps)

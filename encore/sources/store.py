@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -10,6 +11,10 @@ from pyspark.sql import types as T
 from encore.sources.schemas import STORE_SCHEMAS
 
 
+#: Part files whose footers are read at the same time.
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A raw table lacks a declared column or stores it in another type."""
 
@@ -31,24 +36,38 @@ def _compatible(found: T.DataType, wanted: T.DataType) -> bool:
     return False
 
 
+def _check_schema(name: str, found: T.StructType) -> None:
+    types = {f.name: f.dataType for f in found.fields}
+    for field in STORE_SCHEMAS[name].fields:
+        if field.name not in types:
+            raise SchemaMismatch(f"{name}: column {field.name} is missing")
+        if not _compatible(types[field.name], field.dataType):
+            raise SchemaMismatch(
+                f"{name}.{field.name}: stored as {types[field.name].simpleString()}, "
+                f"declared {field.dataType.simpleString()}"
+            )
+
+
+def _part_schemas(spark: SparkSession, files: list[str]) -> list[T.StructType]:
+    """Schema of each part file, from its footer alone."""
+    with ThreadPool(min(FOOTERS_AT_ONCE, len(files))) as pool:
+        return pool.map(lambda file: spark.read.parquet(file).schema, files)
+
+
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
     """Read one store table, checked against and cast to its declared schema.
 
-    The check reads only the Parquet footer (no data); a missing column or an
-    incompatible type raises :class:`SchemaMismatch`.
+    The check reads only Parquet footers (no data), but those of all part files:
+    Spark would fill a column that one of them lacks with nulls. A missing
+    column or an incompatible type raises :class:`SchemaMismatch`.
     """
     wanted = STORE_SCHEMAS[name]
     raw = spark.read.parquet(table_path(root, name))
     if validate:
-        found = {f.name: f.dataType for f in raw.schema.fields}
-        for field in wanted.fields:
-            if field.name not in found:
-                raise SchemaMismatch(f"{name}: column {field.name} is missing")
-            if not _compatible(found[field.name], field.dataType):
-                raise SchemaMismatch(
-                    f"{name}.{field.name}: stored as {found[field.name].simpleString()}, "
-                    f"declared {field.dataType.simpleString()}"
-                )
+        _check_schema(name, raw.schema)
+        files = raw.inputFiles()
+        for schema in _part_schemas(spark, files) if len(files) > 1 else []:
+            _check_schema(name, schema)
     found = {f.name: f.dataType for f in raw.schema.fields}
     return raw.select(
         *[raw[f.name] if found.get(f.name) == f.dataType else raw[f.name].cast(f.dataType).alias(f.name)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from encore.plans.load import STORE_LOAD_SQL, load_tables
-from encore.sources.store import SchemaMismatch
+from encore.sources.store import SchemaMismatch, read_table
 from tests.conftest import STORE_TABLES, assert_frames_match, data_dir, duck
 
 
@@ -48,3 +48,16 @@ def test_missing_column_fails_the_load(spark, tmp_path):
         df.write.parquet(os.path.join(bad, f"{t}.parquet"))
     with pytest.raises(SchemaMismatch):
         load_tables(spark, bad, str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("fault", ["missing", "type"])
+def test_every_part_file_is_checked(spark, tmp_path, fault):
+    tracks = spark.read.parquet(os.path.join(data_dir("sf0.001"), "tracks.parquet"))
+    path = str(tmp_path / "tracks.parquet")
+    tracks.coalesce(1).write.parquet(path)
+    assert read_table(spark, str(tmp_path), "tracks").count() == tracks.count()
+    # Made-up bad delivery: a later part file without composers, or with track ids as text.
+    bad = tracks.drop("composer") if fault == "missing" else tracks.withColumn("track_id", tracks["track_id"].cast("string"))
+    bad.coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path), "tracks")
