@@ -15,7 +15,9 @@ reaches its text's frequent shingles only after all its rare ones. So two texts
 that meet at frequent shingles alone share nothing else, and are candidates
 only if each has as many frequent shingles as a link needs. Such texts, mostly
 large groups of near copies, meet at the most typical one of each bucket
-first; only those that this leaves in different components are then paired.
+first; only those that this leaves in different components are then paired, if
+bitmaps of their sets allow a link: a bit that only one of them has stands for
+at least one shingle that isn't shared.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.bytetext import chunks, mix, shingle_fingerprints, word_fingerprints
@@ -35,6 +37,8 @@ from encore.runtime import pin
 CELLS, PARTS = 1 << 20, 32
 #: Salts of the orders that are intersected after the first one.
 OTHER_ORDERS = (0x51ED270B9F1C6A55, 0x2545F4914F6CDD1D)
+#: 64-bit words in the bitmap of a set.
+BITMAP_WORDS = 16
 #: Postings that one task sorts at once.
 POSTINGS_PER_TASK = 300_000
 
@@ -68,6 +72,21 @@ def _prefix_length(n, percent: int):
     return n - -(-percent * n // 100) + (n > 0)
 
 
+def _bitmap(tokens: np.ndarray) -> np.ndarray:
+    bits = np.zeros(64 * BITMAP_WORDS, np.uint8)
+    bits[(tokens & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
+def _most_shared(x: str, y: str) -> Column:
+    """Upper bound on the shingles that two sets have in common.
+
+    These are the bits in common, and those shingles of a set (``spare``) that share a bit with another one of it.
+    """
+    both = (F.bit_count(F.col(f"{x}.bitmap")[k].bitwiseAND(F.col(f"{y}.bitmap")[k])) for k in range(BITMAP_WORDS))
+    return F.least(f"{x}.spare", f"{y}.spare") + sum(both)
+
+
 def _common_cells(docs: DataFrame, size: int) -> np.ndarray:
     """Cells of the sketch with far more shingles than chance puts there, over all texts."""
 
@@ -98,14 +117,17 @@ def _common_cells(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, common, size: int, percent: int) -> DataFrame:
-    """Per text: set size, set fingerprint, number of frequent shingles, rare and frequent prefix shingles."""
+    """Per text: set size, set fingerprint, number of frequent shingles, rare and frequent prefix shingles.
+
+    Texts with enough frequent shingles for a link by these alone have a bitmap of their set too.
+    """
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             sizes, keys = np.zeros(len(ids), np.int32), np.zeros(len(ids), np.int64)
             typical = np.zeros(len(ids), np.int32)
-            rare, frequent = [None] * len(ids), [None] * len(ids)
+            rare, frequent, bitmap = ([None] * len(ids) for _ in range(3))
             for row, tokens in _sets(batch["text"], size):
                 late = _frequent(common.value, tokens)
                 first = tokens[~late][: _prefix_length(len(tokens), percent)]
@@ -113,14 +135,16 @@ def _prefixes(docs: DataFrame, common, size: int, percent: int) -> DataFrame:
                 keys[row] = mix(np.array([tokens.sum(dtype=np.uint64)]))[0].view(np.int64)
                 rare[row] = first.view(np.int64)
                 frequent[row] = tokens[late][: _prefix_length(len(tokens), percent) - len(first)].view(np.int64)
+                if 100 * typical[row] >= percent * len(tokens) > 0:
+                    bitmap[row] = _bitmap(tokens)
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sizes), pa.array(keys), pa.array(typical), pa.array(rare, longs), pa.array(frequent, longs)],
-                ["doc_id", "n_shingles", "set_key", "n_typical", "rare", "frequent"],
+                [pa.array(ids, pa.int64()), pa.array(sizes), pa.array(keys), pa.array(typical), pa.array(rare, longs), pa.array(frequent, longs), pa.array(bitmap, longs)],
+                ["doc_id", "n_shingles", "set_key", "n_typical", "rare", "frequent", "bitmap"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, n_shingles int, set_key long, n_typical int, rare array<long>, frequent array<long>"
+        cut, "doc_id long, n_shingles int, set_key long, n_typical int, rare array<long>, frequent array<long>, bitmap array<long>"
     )
 
 
@@ -233,7 +257,7 @@ def similar_text_components(docs: DataFrame, percent: int = 75, size: int = 5) -
     texts = pin(_prefixes(docs, common, size, percent))
     classes = texts.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     first = pin(texts.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", "n_shingles", "n_typical", "rare", "frequent", F.size("frequent").alias("n_frequent")))
+        "doc_id", "n_shingles", "n_typical", "rare", "frequent", "bitmap", F.size("frequent").alias("n_frequent")))
 
     n_postings = first.agg(F.sum(F.size("rare"))).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, n_postings // POSTINGS_PER_TASK + 1)
@@ -252,11 +276,12 @@ def similar_text_components(docs: DataFrame, percent: int = 75, size: int = 5) -
     needed = lambda m, n: F.ceil(percent * (m + n) / (100 + percent))
     near = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
     frequent = first.where((F.col("n_frequent") > 0) & (100 * F.col("n_typical") >= percent * F.col("n_shingles"))).select(
-        "doc_id", F.col("n_shingles").cast("long").alias("n"), "n_typical", "frequent")
+        "doc_id", F.col("n_shingles").cast("long").alias("n"), "n_typical", "frequent", "bitmap",
+        (F.col("n_shingles") - sum(F.bit_count(F.col("bitmap")[k]) for k in range(BITMAP_WORDS))).alias("spare"))
     ids = rare.select(F.col("a").alias("doc_id")).union(rare.select("b")).union(frequent.select("doc_id")).distinct()
     sets = _whole_sets(docs, ids, common, size, percent)
 
-    met = frequent.select(F.explode("frequent").alias("token"), "doc_id", "n", "n_typical")
+    met = frequent.select(F.explode("frequent").alias("token"), "doc_id", "n", "n_typical", "bitmap", "spare")
     centre = met.groupBy("token").agg(F.max(F.struct((F.col("n_typical") / F.col("n")).alias("share"), (-F.col("doc_id")).alias("id"), "n")).alias("centre"))
     x, y, m, n = F.col("doc_id"), -F.col("centre.id"), F.col("n"), F.col("centre.n")
     typical = met.join(centre, "token").where(near(m, n) & (x != y) & (F.least(F.col("n_typical"), F.col("centre.share") * n + 0.5) >= needed(m, n))).select(
@@ -265,12 +290,13 @@ def similar_text_components(docs: DataFrame, percent: int = 75, size: int = 5) -
 
     labels = connected_components(links)
     apart = met.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "token", "doc_id", "n", "n_typical", F.coalesce("component_id", "doc_id").alias("part"))
+        "token", "doc_id", "n", "n_typical", "bitmap", "spare", F.coalesce("component_id", "doc_id").alias("part"))
     mixed = apart.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
     apart = pin(apart.join(mixed, "token", "left_semi"))
     x, y = apart.alias("x"), apart.alias("y")
     rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.part") != F.col("y.part"))
-                  & near(F.col("x.n"), F.col("y.n")) & (F.least("x.n_typical", "y.n_typical") >= needed(F.col("x.n"), F.col("y.n")))).select(
+                  & near(F.col("x.n"), F.col("y.n")) & (F.least("x.n_typical", "y.n_typical") >= needed(F.col("x.n"), F.col("y.n")))
+                  & (_most_shared("x", "y") >= needed(F.col("x.n"), F.col("y.n")))).select(
         F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct()
     more = _linked(rest, sets, percent)
     if not more.isEmpty():
