@@ -19,7 +19,13 @@ def repeated_site_lines(docs: DataFrame, site: str, ratio: float, least_pages: i
     return counts.join(total, "site").where((F.col("n_pages") > ratio * F.col("site_pages")) & (F.col("line") != F.xxhash64(F.lit(""))))
 
 
-def drop_repeated_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, least_pages: int = 10) -> DataFrame:
+#: Share of a site's pages above which a line is boilerplate. Lines that pages merely have in common stay below a twentieth.
+BOILERPLATE_SHARE = 0.065
+#: Pages that tell a repeated line from a chance one, so that small sites are cleaned too.
+LEAST_REPEATS = 3
+
+
+def drop_repeated_lines(docs: DataFrame, site: str = "source", ratio: float = BOILERPLATE_SHARE, least_pages: int = LEAST_REPEATS) -> DataFrame:
     """``docs`` with its sites' repeated lines cut out of ``text``, and their number in ``n_lines_dropped``.
 
     A line goes if more than ``ratio`` of its site's different texts hold it, and

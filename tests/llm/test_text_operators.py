@@ -118,6 +118,15 @@ def test_only_a_sites_repeated_lines_go(spark):
     assert rows[50].text == words(7, 9)  # copies of one page don't make its lines boilerplate
 
 
+def test_usual_settings_clean_small_sites_and_spare_ordinary_lines(spark):
+    small = [(k, f"site header\n{words(200 + k, 9)}", "small") for k in range(8)]
+    large = [(100 + k, "\n".join([words(300 + k, 9), *["read our terms"] * (k < 9), *["he said"] * (k >= 96)]), "large") for k in range(100)]
+    rows = drop_repeated_lines(spark.createDataFrame(small + large, "doc_id long, text string, source string")).collect()
+    texts = {r.doc_id: r.text for r in rows}
+    assert all(texts[k] == words(200 + k, 9) for k in range(8))
+    assert all(texts[100 + k] == words(300 + k, 9) for k in range(9)) and texts[199] == f"{words(399, 9)}\nhe said"
+
+
 def test_components_follow_long_paths(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(50, 60), (60, 50), (70, 70), (80, None)], "a long, b long")
     got = {r.id: r.component_id for r in connected_components(links).collect()}
