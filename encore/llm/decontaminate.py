@@ -3,8 +3,9 @@
 A passage of ``n`` bytes with ``k`` edits still has ``n + 1 - q - k * q`` of its
 q-grams, and they lie near one diagonal: their places in text and passage
 differ by nearly the same amount. So shared q-grams are counted in bands of
-diagonals that overlap by half. A band with enough of them marks a stretch of
-text in which the passage is then aligned.
+diagonals that overlap by half. A passage may start at any byte of an item: it
+slides along each band, and wherever it has enough of them it is aligned with
+the text there.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,47 +22,46 @@ from pyspark.sql import functions as F
 from encore.llm.bytetext import Rolling, chunks
 
 Q = 12
-#: Items are looked for in passages of so many bytes, each starting half a passage after the one before.
+#: Items are looked for in passages of so many bytes, one starting at each byte.
 PASSAGE = 100
 EDIT_RATE = 0.05
 #: Benchmark bytes that tasks hold at once; a larger benchmark takes several passes over the corpus.
 BLOCK_BYTES = 1_000_000
 _PLACES = 24
+#: Passages aligned at once.
+_ALIGNED = 4096
 
 Batches = Iterator[pa.RecordBatch]
 
 
 class PassageIndex:
-    """The q-grams of benchmark items, cut into passages."""
+    """The q-grams of benchmark items, with their places."""
 
     def __init__(self, item_ids: list[int], texts: list[str]):
-        self.item, self.passages = [], []
-        for item, text in zip(item_ids, texts):
-            text = text.encode()
-            last = max(0, len(text) - PASSAGE)
-            for first in sorted({*range(0, last, PASSAGE // 2), last}):
-                if len(passage := text[first : first + PASSAGE]) >= Q:
-                    self.item.append(item)
-                    self.passages.append(passage)
-        self.size = np.array([len(p) for p in self.passages], np.int64)
+        self.item = item_ids
+        self.texts = [t.encode() for t in texts]
+        self.length = np.fromiter(map(len, self.texts), np.int64, len(texts))
+        self.first_byte = np.cumsum(self.length) - self.length
+        self.bytes = np.frombuffer(b"".join(self.texts), np.uint8)
+        self.size = np.minimum(self.length, PASSAGE)
         self.budget = np.minimum((self.size * EDIT_RATE).astype(np.int64), (self.size - Q) // Q)
         self.least = self.size + 1 - Q - self.budget * Q
-        grams = [Rolling(np.frombuffer(p, np.uint8)).windows(Q) if len(p) > Q else Rolling(np.frombuffer(p, np.uint8)).of(np.array([0]), np.array([Q])) for p in self.passages]
+        grams = [Rolling(np.frombuffer(t, np.uint8)).windows(Q) for t in self.texts]
         counts = np.fromiter(map(len, grams), np.int64, len(grams))
         gram = np.concatenate([*grams, np.zeros(0, np.uint64)])
-        passage = np.repeat(np.arange(len(grams)), counts)
+        owner = np.repeat(np.arange(len(grams)), counts)
         place = np.arange(len(gram)) - np.repeat(np.cumsum(counts) - counts, counts)
         order = np.argsort(gram, kind="stable")
-        self.passage, self.place = passage[order], place[order]
+        self.owner, self.place = owner[order], place[order]
         self.grams, self.first, self.times = np.unique(gram[order], return_index=True, return_counts=True)
         self.some = np.zeros(1 << _PLACES, bool)
         self.some[self.grams >> np.uint64(64 - _PLACES)] = True
 
-    def regions(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Rows of text, passage, and start and end of the stretch to align."""
+    def candidates(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Rows of text, item, band, and first and last start in the item of the passages with enough q-grams in the band."""
         grams = Rolling(data).windows(Q)
         at = np.flatnonzero(self.some[grams >> np.uint64(64 - _PLACES)])
-        nothing = np.zeros((0, 4), np.int64)
+        nothing = np.zeros((0, 5), np.int64)
         if not len(at) or not len(self.grams):
             return nothing
         key = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
@@ -69,22 +70,70 @@ class PassageIndex:
         text = np.searchsorted(offsets, at, "right") - 1
         hit = at + Q <= offsets[text + 1]
         at, key, text = at[hit], key[hit], text[hit]
+        if not len(at):
+            return nothing
         times = self.times[key]
         entry = np.arange(times.sum()) + np.repeat(self.first[key] - np.cumsum(times) + times, times)
-        at, text, passage = np.repeat(at, times), np.repeat(text, times), self.passage[entry]
-        width = self.budget[passage] + 1
-        diagonal = at - self.place[entry] + PASSAGE  # never negative
-        band = diagonal // width
-        rows = np.concatenate([np.stack([text, passage, b], 1) for b in (band, band - 1)])
-        order = np.lexsort(rows.T[::-1])
-        rows = rows[order]
-        new = np.flatnonzero(np.concatenate(([True], (rows[1:] != rows[:-1]).any(1)))) if len(rows) else np.zeros(0, np.int64)
-        enough = np.diff(np.append(new, len(rows))) >= self.least[rows[new, 1]]
-        text, passage, band = rows[new[enough]].T
-        width = self.budget[passage] + 1
-        start = np.maximum(band * width - PASSAGE - width, offsets[text])
-        end = np.minimum((band + 2) * width - PASSAGE + self.size[passage] + width, offsets[text + 1])
-        return np.stack([text, passage, start, end], 1)
+        at, text, item, place = np.repeat(at, times), np.repeat(text, times), self.owner[entry], self.place[entry]
+        band = (at - place) // (self.budget[item] + 1)
+        rows = np.concatenate([np.stack([text, item, b, place], 1) for b in (band, band - 1)])
+        rows = rows[np.lexsort(rows.T[::-1])]
+        rows = rows[np.concatenate(([True], (rows[1:] != rows[:-1]).any(1)))]
+        # A passage has enough q-grams if it spans a row and the one that completes the least number.
+        last = np.arange(len(rows)) + self.least[rows[:, 1]] - 1
+        one = np.flatnonzero(last < len(rows))
+        last = last[one]
+        near = rows[last, 3] - rows[one, 3] <= self.size[rows[one, 1]] - Q
+        enough = near & (rows[last, :3] == rows[one, :3]).all(1)
+        one, last = one[enough], last[enough]
+        item = rows[one, 1]
+        low = np.maximum(rows[last, 3] + Q - self.size[item], 0)
+        high = np.minimum(rows[one, 3], self.length[item] - self.size[item])
+        same = (rows[one[1:], :3] == rows[one[:-1], :3]).all(1)
+        low[1:] = np.where(same, np.maximum(low[1:], high[:-1] + 1), low[1:])  # each start once
+        return np.column_stack([rows[one, :3], low, high])[low <= high]
+
+    def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """Text, item, number of the item's passages that the text holds, and edits of the nearest one."""
+        rows = self.candidates(data, offsets)
+        count = rows[:, 4] - rows[:, 3] + 1
+        ends = np.cumsum(count)
+        found = []
+        for first in range(0, int(count.sum()), _ALIGNED):
+            flat = np.arange(first, min(first + _ALIGNED, ends[-1]))
+            row = np.searchsorted(ends, flat, "right")
+            text, item, band = rows[row, :3].T
+            start = flat - ends[row] + count[row] + rows[row, 3]
+            edits = np.empty(len(flat), np.int64)
+            long = self.size[item] == PASSAGE
+            edits[long] = self._edits_in_band(data, offsets, text[long], item[long], band[long], start[long])
+            for k in np.flatnonzero(~long):
+                width = self.budget[item[k]] + 1
+                begin = max((band[k] - 1) * width, offsets[text[k]])
+                end = min((band[k] + 3) * width + self.size[item[k]], offsets[text[k] + 1])
+                edits[k] = fewest_edits(self.texts[item[k]], data[begin:end].tobytes())
+            good = edits <= self.budget[item]
+            found.append(np.stack([text, item, start, edits], 1)[good])
+        if not sum(map(len, found)):
+            return []
+        each = pd.DataFrame(np.concatenate(found), columns=["text", "item", "start", "edits"]).groupby(["text", "item"])
+        return list(each.agg(n=("start", "nunique"), edits=("edits", "min")).reset_index().itertuples(index=False, name=None))
+
+    def _edits_in_band(self, data: np.ndarray, offsets: np.ndarray, text: np.ndarray, item: np.ndarray, band: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Edit distance of each passage of ``PASSAGE`` bytes to the nearest part of its text on the diagonals that the edits can reach."""
+        budget = int(PASSAGE * EDIT_RATE)
+        diagonals = 2 * (budget + 1) + 2 * budget
+        own = self.bytes[self.first_byte[item] + start + np.arange(PASSAGE)[:, None]]
+        at = start + band * (budget + 1) - budget + np.arange(PASSAGE + diagonals - 1)[:, None]
+        inside = (at >= offsets[text]) & (at < offsets[text + 1])
+        other = np.where(inside, data[np.clip(at, 0, len(data) - 1)], np.uint8(255))  # a byte that no text has
+        step = np.arange(diagonals, dtype=np.int8)[:, None]
+        row = np.zeros((diagonals + 1, len(text)), np.int8)
+        row[-1] = PASSAGE
+        for k in range(PASSAGE):
+            new = np.minimum(row[:-1] + (other[k : k + diagonals] != own[k]), row[1:] + np.int8(1)) - step
+            row[:-1] = np.minimum.accumulate(new, axis=0) + step
+        return row.min(0)
 
 
 def fewest_edits(passage: bytes, stretch: bytes) -> int:
@@ -105,7 +154,7 @@ def fewest_edits(passage: bytes, stretch: bytes) -> int:
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items of which a text holds a passage: ``doc_id``, ``item_id``, ``n_passages``, ``edits`` (of the nearest one).
 
-    A text holds an item if it has any of the item's passages of ``PASSAGE`` bytes
+    A text holds an item if it has any ``PASSAGE`` bytes in a row of the item
     (or the whole, if shorter) with at most ``EDIT_RATE`` edits a byte. Letter
     case doesn't count. Null and empty texts have none; items that are null or
     shorter than ``Q`` bytes are too short to tell and never match. ``docs`` has
@@ -122,13 +171,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 found = []
                 for part, data, offsets in chunks(batch["text"]):
-                    for text, passage, start, end in known.regions(data, offsets).tolist():
-                        if (edits := fewest_edits(known.passages[passage], data[start:end].tobytes())) <= known.budget[passage]:
-                            found.append((part.start + text, known.item[passage], passage, edits))
+                    found += [(part.start + text, known.item[item], n, edits) for text, item, n, edits in known.find(data, offsets)]
                 row, *rest = list(zip(*found)) or [()] * 4
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row, pa.int64())), *(pa.array(c, pa.int64()) for c in rest)], ["doc_id", "item_id", "passage", "edits"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row, pa.int64())), *(pa.array(c, pa.int64()) for c in rest)], ["doc_id", "item_id", "n_passages", "edits"])
 
-        return rows.mapInArrow(run, "doc_id long, item_id long, passage long, edits long")
+        return rows.mapInArrow(run, "doc_id long, item_id long, n_passages long, edits long")
 
     found = []
     for k in range(blocks):
@@ -136,4 +183,4 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         index = PassageIndex(block["item_id"].to_pylist(), block["text"].to_pylist())
         found.append(search(docs.sparkSession.sparkContext.broadcast(index)))
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(
-        F.count_distinct("passage").alias("n_passages"), F.min("edits").alias("edits"))
+        F.max("n_passages").alias("n_passages"), F.min("edits").alias("edits"))

@@ -109,6 +109,20 @@ def test_benchmark_passages_with_and_without_edits(spark):
     assert fewest_edits(b"abcdef", b"xxabXdefxx") == 1 and fewest_edits(b"abc", b"") == 3
 
 
+def test_quotes_are_found_wherever_they_start(spark):
+    item = words(13, 80)
+    quotes = [item[k : k + 105] for k in range(0, len(item) - 105, 7)]
+    edited = [f"{q[:30]}{q[31:70]}xx{q[70:]}" for q in quotes]  # one byte less, two more
+    texts = [f"{words(400 + k, 30)} {q} {words(500 + k, 30)}" for k, q in enumerate(quotes + edited)] + [item[40:130]]
+    got = find_benchmark_passages(table(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    rows = {r.doc_id: r for r in got.collect()}
+    assert set(rows) == {*range(1, 2 * len(quotes) + 1)}
+    for k in range(0, len(quotes), 12):
+        held = [fewest_edits(item[i : i + 100].encode(), texts[k].encode()) for i in range(len(item) - 99)]
+        assert (rows[k + 1].n_passages, rows[k + 1].edits) == (sum(e <= 5 for e in held), 0)
+        assert 0 < rows[len(quotes) + k + 1].edits <= 3
+
+
 def test_only_a_sites_repeated_lines_go(spark):
     texts = [f" Home | About \n{words(100 + k, 9)}\n\nshared by few" if k < 40 else words(7, 9) for k in range(60)]
     rows = {r.doc_id: r for r in drop_repeated_lines(table(spark, [*texts, None, ""]), ratio=0.5, least_pages=5).collect()}
