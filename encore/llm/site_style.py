@@ -1,10 +1,11 @@
 """Main text of web pages, by the style tree of each site.
 
 The pages of a host are laid over each other: all elements with the same path
-of tags, classes and ids form one style node. Its importance is the entropy of
-what the pages show there, over the entropy that different content on every
-page would give. A menu that every page repeats scores 0, an article about
-1. Branches that score low go, and so do those whose own markup says that
+of tags, classes and ids form one style node. The importance of what a page shows
+there is its information: how rare it is among the host's pages, from 0 for
+a menu that all repeat to 1 for an article of its own. It is judged page by page,
+so a notice that most pages show at a node doesn't take the others' stories with
+it. Branches that score low go, and so do those whose own markup says that
 they aren't the article, such as ``nav``, ``footer`` or a class ``advert``.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ APART_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter"
     r"|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
-#: Branches below this importance are taken for repeated page furniture.
+#: Content below this importance is taken for repeated page furniture.
 LEAST_IMPORTANCE = 0.3
 #: Different pages that a node needs before its importance tells anything.
 LEAST_PAGES = 5
@@ -112,32 +113,38 @@ def _host() -> F.Column:
     return F.lower(F.coalesce(F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
+def _contents(parts: Iterable[tuple[str, str]]) -> dict[str, int]:
+    """Fingerprint of each path with all text that a page shows there."""
+    shown: dict[str, list[str]] = {}
+    for path, text in parts:
+        shown.setdefault(path, [path]).append(text)
+    return {path: xxh3_64_intdigest("\n".join(texts)) - 2**63 for path, texts in shown.items()}
+
+
 def _show(batches: Batches) -> Batches:
     """What each page shows at each style node, as a fingerprint."""
     for batch in batches:
         rows = []
         for host, page_key, page in zip(batch["host"].to_pylist(), batch["page_key"].to_pylist(), batch["html"].to_pylist()):
-            shown: dict[str, list[str]] = {}
-            for path, apart, text in blocks(page or ""):
-                if not apart:
-                    shown.setdefault(path, []).append(text)
-            rows += [(host, path, page_key, xxh3_64_intdigest("\n".join(texts)) - 2**63) for path, texts in shown.items()]
+            shown = _contents((path, text) for path, apart, text in blocks(page or "") if not apart)
+            rows += [(host, path, page_key, content) for path, content in shown.items()]
         columns = list(zip(*rows)) or [()] * 4
         kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["host", "path", "page_key", "content"])
 
 
-def style_importance(pages: DataFrame) -> DataFrame:
-    """Importance of each style node of each host: ``host``, ``path``, ``n_pages``, ``importance``.
+def repeated_content(pages: DataFrame) -> DataFrame:
+    """Importance of what several pages of a host show at one style node: ``host``, ``path``, ``content``, ``n_pages`` (with the node), ``importance``.
 
     Equal pages count once, so copies of an article don't look like furniture.
+    What only one page shows has importance 1 and is left out.
     """
     shown = pages.select(_host().alias("host"), F.xxhash64("html").alias("page_key"), "html").mapInArrow(
         _show, "host string, path string, page_key long, content long")
     each = shown.distinct().groupBy("host", "path", "content").agg(F.count("*").alias("n"))
-    nodes = each.groupBy("host", "path").agg(F.sum("n").alias("n_pages"), F.sum(F.col("n") * F.log("n")).alias("n_log_n"))
-    n = F.col("n_pages")
-    return nodes.select("host", "path", "n_pages", F.when(n > 1, (F.log(n) - F.col("n_log_n") / n) / F.log(n)).otherwise(1.0).alias("importance"))
+    nodes = each.groupBy("host", "path").agg(F.sum("n").alias("n_pages"))
+    return each.where("n > 1").join(nodes, ["host", "path"]).select(
+        "host", "path", "content", "n_pages", (1 - F.log("n") / F.log("n_pages")).alias("importance"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -149,9 +156,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``article`` or ``main`` are only removed for what their markup says.
     """
     poor = (
-        style_importance(pages)
+        repeated_content(pages)
         .where((F.col("n_pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE) & ~F.col("path").rlike("/(article|main)([./]|$)"))
-        .groupBy("host").agg(F.collect_set("path").alias("poor"))
+        .groupBy("host").agg(F.collect_set("content").alias("poor"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<long>")))
     )
 
@@ -162,8 +169,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 kept = [(path, text) for path, apart, text in blocks(page or "") if not apart]
                 if any(re.search(r"/(?:article|main)(?:[./]|$)", path) for path, _ in kept):
                     kept = [x for x in kept if re.search(r"/(?:article|main)(?:[./]|$)", x[0])]
-                gone = set(poor or ())
-                texts.append(" ".join(text for path, text in kept if path not in gone))
+                if poor:
+                    gone = set(poor)
+                    shown = _contents(kept)
+                    kept = [x for x in kept if shown[x[0]] not in gone]
+                texts.append(" ".join(text for _, text in kept))
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(np.fromiter(map(len, texts), np.int64, len(texts)))],
                 ["page_id", "url", "text", "n_chars"])

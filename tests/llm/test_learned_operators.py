@@ -84,6 +84,16 @@ def test_main_text_of_pages(spark):
     assert got[3].n_chars == len(got[3].text)
 
 
+def main_texts(spark, pages: list[str]) -> list[str]:
+    rows = [(k, f"http://c.example/{k}", page) for k, page in enumerate(pages)]
+    return [r.text for r in sorted(extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())]
+
+
+def test_a_notice_on_most_pages_leaves_the_others_their_stories(spark):
+    pages = [f"<div id=a><p>{words(k, 9)}</p></div><div id=b><p>{'please log in' if k < 16 else words(90 + k, 40)}</p></div>" for k in range(20)]
+    assert main_texts(spark, pages) == [words(k, 9) + (f" {words(90 + k, 40)}" if k >= 16 else "") for k in range(20)]
+
+
 def test_blocks_survive_broken_markup():
     assert [t for _, apart, t in blocks("<p>a<div>b</p>c</div><!-- d <p>e") if not apart] == ["a", "b", "c"]
     assert " ".join(t for _, apart, t in blocks("<li>a<li>b</ul><menu>x</menu>" + "<div>" * 3000 + "deep") if not apart) == "a b deep"
