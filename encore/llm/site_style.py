@@ -5,14 +5,16 @@ of tags, classes and ids form one style node. The importance of what a page show
 there is its information: how rare it is among the host's pages, from 0 for
 a menu that all repeat to 1 for an article of its own. It is judged page by page,
 so a notice that most pages show at a node doesn't take the others' stories with
-it. Branches that score low go, and so do those whose own markup says that
-they aren't the article, such as ``nav``, ``footer`` or a class ``advert``.
+it. Branches that score low go, and so do elements that are never the article,
+such as ``nav`` or ``footer``. A class such as ``advert`` or ``sidebar`` is a hint: its
+branch goes unless it holds most of the page's text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,11 +35,15 @@ CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "
 BLOCKS = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 #: Elements that never belong to the article.
 APART = frozenset("nav footer aside form button dialog menu head".split())
-#: Words in classes, ids and roles of what surrounds an article.
+#: Sets apart what is inside elements that never belong to the article.
+NEVER = (0,)
+#: Words in classes, ids and roles of what surrounds an article; "no-sidebar" or "has-sidebar" speak of something else.
 APART_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter"
     r"|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
+ARTICLE = re.compile(r"/(?:article|main)(?:[./]|$)")
+
 #: Content below this importance is taken for repeated page furniture.
 LEAST_IMPORTANCE = 0.3
 #: Different pages that a node needs before its importance tells anything.
@@ -49,17 +55,19 @@ HOST_PARTS = 64
 Batches = Iterator[pa.RecordBatch]
 
 
-def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
-    """The text blocks of a page in order: style path, whether its markup sets it apart, and text.
+def blocks(page: str) -> Iterator[tuple[str, tuple[int, ...], str]]:
+    """The text blocks of a page in order: style path, what sets it apart, and text.
 
+    A block is set apart by the branches around it whose classes hint at it, given
+    by their numbers, or by ``NEVER`` alone if an element around it never belongs to the article.
     Text keeps character references decoded and white space collapsed.
     Unclosed and crossed tags are tolerated.
     """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, set apart
+    stack: list[tuple[str, str, tuple[int, ...]]] = [("", "", ())]  # tag, path, what sets it apart
     text: list[str] = []
     at = 0
 
-    def flush() -> Iterator[tuple[str, bool, str]]:
+    def flush() -> Iterator[tuple[str, tuple[int, ...], str]]:
         if text and (joined := " ".join(html.unescape("".join(text)).split())):
             yield stack[-1][1], stack[-1][2], joined
         text.clear()
@@ -98,8 +106,12 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str]]:
         named = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(tag[4])} if tag[4].strip() else {}
         marks = " ".join(named.get(k, "") for k in ("class", "id", "role"))
         inner = name == "header" and not any(t in ("article", "main") for t, _, _ in stack)
-        apart = stack[-1][2] or name in APART or inner or "hidden" in named or bool(marks and name not in ("article", "main", "body", "html") and APART_WORDS.search(marks))
-        if name in INLINE and not (apart and not stack[-1][2]):
+        apart = stack[-1][2]
+        if name in APART or inner or "hidden" in named:
+            apart = NEVER
+        elif apart != NEVER and marks and name not in ("article", "main", "body", "html") and APART_WORDS.search(marks):
+            apart += (at,)
+        if name in INLINE and apart == stack[-1][2]:
             continue
         if name in INLINE:
             yield from flush()
@@ -126,7 +138,7 @@ def _show(batches: Batches) -> Batches:
     for batch in batches:
         rows = []
         for host, page_key, page in zip(batch["host"].to_pylist(), batch["page_key"].to_pylist(), batch["html"].to_pylist()):
-            shown = _contents((path, text) for path, apart, text in blocks(page or "") if not apart)
+            shown = _contents((path, text) for path, apart, text in blocks(page or "") if apart != NEVER)
             rows += [(host, path, page_key, content) for path, content in shown.items()]
         columns = list(zip(*rows)) or [()] * 4
         kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
@@ -147,6 +159,21 @@ def repeated_content(pages: DataFrame) -> DataFrame:
         "host", "path", "content", "n_pages", (1 - F.log("n") / F.log("n_pages")).alias("importance"))
 
 
+def _main_text(page: str, poor: set[int]) -> str:
+    """A page's text without the repeated contents ``poor`` and without what its markup sets apart."""
+    parts = [x for x in blocks(page) if x[1] != NEVER]
+    if poor:
+        shown = _contents((path, text) for path, _, text in parts)
+        parts = [x for x in parts if shown[x[0]] not in poor]
+    if any(ARTICLE.search(path) for path, apart, _ in parts if not apart):
+        parts = [x for x in parts if ARTICLE.search(x[0])]
+    held = Counter()
+    for _, apart, text in parts:
+        held.update(dict.fromkeys(apart, len(text)))
+    most = sum(len(text) for *_, text in parts) / 2
+    return " ".join(text for _, apart, text in parts if all(held[k] > most for k in apart))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text``, ``n_chars``.
 
@@ -164,16 +191,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Batches) -> Batches:
         for batch in batches:
-            texts = []
-            for page, poor in zip(batch["html"].to_pylist(), batch["poor"].to_pylist()):
-                kept = [(path, text) for path, apart, text in blocks(page or "") if not apart]
-                if any(re.search(r"/(?:article|main)(?:[./]|$)", path) for path, _ in kept):
-                    kept = [x for x in kept if re.search(r"/(?:article|main)(?:[./]|$)", x[0])]
-                if poor:
-                    gone = set(poor)
-                    shown = _contents(kept)
-                    kept = [x for x in kept if shown[x[0]] not in gone]
-                texts.append(" ".join(text for _, text in kept))
+            texts = [_main_text(page or "", set(poor or ())) for page, poor in zip(batch["html"].to_pylist(), batch["poor"].to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(np.fromiter(map(len, texts), np.int64, len(texts)))],
                 ["page_id", "url", "text", "n_chars"])

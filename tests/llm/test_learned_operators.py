@@ -94,6 +94,13 @@ def test_a_notice_on_most_pages_leaves_the_others_their_stories(spark):
     assert main_texts(spark, pages) == [words(k, 9) + (f" {words(90 + k, 40)}" if k >= 16 else "") for k in range(20)]
 
 
+def test_classes_around_a_story_dont_drop_it(spark):
+    story, more = words(1, 60), "<div class='share'>tell others</div>"
+    classes = ["content no-sidebar", "has-sidebar", "layout sidebar", "page with-menu"]
+    pages = [f"<div class='{c}'><p>{story}</p>{more}</div>" for c in classes] + [f"<div class='sidebar right'><article>{story}</article>{more}</div>"]
+    assert main_texts(spark, pages) == [story] * 5
+
+
 def test_blocks_survive_broken_markup():
     assert [t for _, apart, t in blocks("<p>a<div>b</p>c</div><!-- d <p>e") if not apart] == ["a", "b", "c"]
     assert " ".join(t for _, apart, t in blocks("<li>a<li>b</ul><menu>x</menu>" + "<div>" * 3000 + "deep") if not apart) == "a b deep"
