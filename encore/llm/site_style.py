@@ -7,7 +7,8 @@ a menu that all repeat to 1 for an article of its own. It is judged page by page
 so a notice that most pages show at a node doesn't take the others' stories with
 it. Branches that score low go, and so do elements that are never the article,
 such as ``nav`` or ``footer``. A class such as ``advert`` or ``sidebar`` is a hint: its
-branch goes unless it holds most of the page's text.
+branch goes unless it holds most of the page's text. What is in ``article`` or ``main``
+counts double, but a story outside them stays too.
 """
 
 from __future__ import annotations
@@ -42,10 +43,10 @@ APART_WORDS = re.compile(
     r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter"
     r"|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
-ARTICLE = re.compile(r"/(?:article|main)(?:[./]|$)")
-
 #: Content below this importance is taken for repeated page furniture.
 LEAST_IMPORTANCE = 0.3
+#: Weight of what is inside ``article`` or ``main``, against 1 outside.
+ARTICLE_WEIGHT = 2
 #: Different pages that a node needs before its importance tells anything.
 LEAST_PAGES = 5
 
@@ -56,20 +57,25 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def blocks(page: str) -> Iterator[tuple[str, tuple[int, ...], str]]:
-    """The text blocks of a page in order: style path, what sets it apart, and text.
+    """The text blocks of a page in order: style path, what sets it apart, and text."""
+    return ((path, apart, text) for path, apart, _, text in article_blocks(page))
+
+
+def article_blocks(page: str) -> Iterator[tuple[str, tuple[int, ...], int, str]]:
+    """The text blocks of a page in order: style path, what sets it apart, number of the outermost ``article`` or ``main`` around it or 0, and text.
 
     A block is set apart by the branches around it whose classes hint at it, given
     by their numbers, or by ``NEVER`` alone if an element around it never belongs to the article.
     Text keeps character references decoded and white space collapsed.
     Unclosed and crossed tags are tolerated.
     """
-    stack: list[tuple[str, str, tuple[int, ...]]] = [("", "", ())]  # tag, path, what sets it apart
+    stack: list[tuple[str, str, tuple[int, ...], int]] = [("", "", (), 0)]  # tag, path, what sets it apart, article
     text: list[str] = []
     at = 0
 
-    def flush() -> Iterator[tuple[str, tuple[int, ...], str]]:
+    def flush() -> Iterator[tuple[str, tuple[int, ...], int, str]]:
         if text and (joined := " ".join(html.unescape("".join(text)).split())):
-            yield stack[-1][1], stack[-1][2], joined
+            yield *stack[-1][1:], joined
         text.clear()
 
     def leave(depth: int) -> None:
@@ -105,7 +111,7 @@ def blocks(page: str) -> Iterator[tuple[str, tuple[int, ...], str]]:
             leave(len(stack) - 1)
         named = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(tag[4])} if tag[4].strip() else {}
         marks = " ".join(named.get(k, "") for k in ("class", "id", "role"))
-        inner = name == "header" and not any(t in ("article", "main") for t, _, _ in stack)
+        inner = name == "header" and not stack[-1][3]
         apart = stack[-1][2]
         if name in APART or inner or "hidden" in named:
             apart = NEVER
@@ -115,7 +121,7 @@ def blocks(page: str) -> Iterator[tuple[str, tuple[int, ...], str]]:
             continue
         if name in INLINE:
             yield from flush()
-        stack.append((name, f"{stack[-1][1]}/{name}" + (f".{re.sub(r'[0-9]+', '0', marks.strip())}" if marks.strip() else ""), apart))
+        stack.append((name, f"{stack[-1][1]}/{name}" + (f".{re.sub(r'[0-9]+', '0', marks.strip())}" if marks.strip() else ""), apart, stack[-1][3] or (at if name in ("article", "main") else 0)))
     if at < len(page):
         text.append(page[at:])
     yield from flush()
@@ -161,17 +167,25 @@ def repeated_content(pages: DataFrame) -> DataFrame:
 
 def _main_text(page: str, poor: set[int]) -> str:
     """A page's text without the repeated contents ``poor`` and without what its markup sets apart."""
-    parts = [x for x in blocks(page) if x[1] != NEVER]
+    parts = [x for x in article_blocks(page) if x[1] != NEVER]
     if poor:
-        shown = _contents((path, text) for path, _, text in parts)
+        shown = _contents((path, text) for path, *_, text in parts)
         parts = [x for x in parts if shown[x[0]] not in poor]
-    if any(ARTICLE.search(path) for path, apart, _ in parts if not apart):
-        parts = [x for x in parts if ARTICLE.search(x[0])]
-    held = Counter()
-    for _, apart, text in parts:
-        held.update(dict.fromkeys(apart, len(text)))
-    most = sum(len(text) for *_, text in parts) / 2
-    return " ".join(text for _, apart, text in parts if all(held[k] > most for k in apart))
+    total, held = 0, Counter()
+    for _, apart, article, text in parts:
+        weight = len(text) * (ARTICLE_WEIGHT if article else 1)
+        total += weight
+        for branch in apart:
+            held[branch] += weight
+    parts = [x for x in parts if all(2 * held[branch] > total for branch in x[1])]
+    # Many short teasers don't outweigh a story beside them, so each article counts alone against what is outside.
+    articles = Counter()
+    for _, _, article, text in parts:
+        articles[article] += len(text) * (ARTICLE_WEIGHT if article else 1)
+    outside = articles.pop(0, 0)
+    keep_outside = outside >= LEAST_IMPORTANCE * max(articles.values(), default=0)
+    keep_articles = sum(articles.values()) >= LEAST_IMPORTANCE * outside
+    return " ".join(text for *_, article, text in parts if (keep_articles if article else keep_outside))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -179,12 +193,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored.
     Blocks are joined by one space, in page order. Null or empty html gives an
-    empty text; pages without a host form a site of their own. Elements inside
-    ``article`` or ``main`` are only removed for what their markup says.
+    empty text; pages without a host form a site of their own.
     """
+    weight = F.when(F.col("path").rlike("/(article|main)([./]|$)"), ARTICLE_WEIGHT).otherwise(1)
     poor = (
         repeated_content(pages)
-        .where((F.col("n_pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE) & ~F.col("path").rlike("/(article|main)([./]|$)"))
+        .where((F.col("n_pages") >= LEAST_PAGES) & (weight * F.col("importance") < LEAST_IMPORTANCE))
         .groupBy("host").agg(F.collect_set("content").alias("poor"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<long>")))
     )

@@ -101,6 +101,18 @@ def test_classes_around_a_story_dont_drop_it(spark):
     assert main_texts(spark, pages) == [story] * 5
 
 
+def test_a_story_beside_article_teasers_stays(spark):
+    def teasers(k: int, n: int) -> str:
+        return "".join(f"<article>{words(1000 + 50 * k + i, 4)}</article>" for i in range(n))
+
+    few = main_texts(spark, [f"<div><p>{words(k, 80)}</p></div>{teasers(k, 2)}" for k in range(3)])
+    assert few == [words(k, 80) for k in range(3)]
+    many = main_texts(spark, [f"<div><p>{words(k, 40)}</p></div>{teasers(k, 30)}" for k in range(3)])
+    assert all(text.startswith(words(k, 40)) for k, text in enumerate(many))
+    repeated = main_texts(spark, [f"<article><p>{words(k, 40)}</p><h6>read our terms</h6></article>" for k in range(8)])
+    assert repeated == [words(k, 40) for k in range(8)]
+
+
 def test_blocks_survive_broken_markup():
     assert [t for _, apart, t in blocks("<p>a<div>b</p>c</div><!-- d <p>e") if not apart] == ["a", "b", "c"]
     assert " ".join(t for _, apart, t in blocks("<li>a<li>b</ul><menu>x</menu>" + "<div>" * 3000 + "deep") if not apart) == "a b deep"
