@@ -6,7 +6,8 @@ Invoices are taken in batches of arrival time: batch ``n`` holds the rows whose
 written to its own partition ``batch=<n>`` with dynamic partition overwrite, then
 the window and its number of rows are appended to a log. A run takes every
 window whose number of rows differs from the log, so rows delivered out of
-order, however late, bring their window up again. A job stopped anywhere redoes
+order, however late, bring their window up again. The matrix logs the number of
+invoice lines too, so late lines do the same. A job stopped anywhere redoes
 the unfinished window, whose write replaces its own partition: nothing is lost
 or doubled.
 
@@ -46,22 +47,24 @@ INVOICE_TARGET_COLUMNS = ["invoice_id", "customer_id", "invoice_date", "billing_
 
 
 class WindowLog:
-    """Append-only log of finished windows: ``batch``, ``rows`` (invoice rows read) and ``entry`` (order of writing)."""
+    """Append-only log of finished windows: ``batch``, ``rows`` (invoice rows read), ``lines`` (of these invoices, if the load reads them) and ``entry`` (order of writing)."""
+
+    SCHEMA = "batch long, rows long, lines long, entry long"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def read(self) -> dict[int, int]:
-        """Rows of each finished window when it was last written."""
+    def read(self) -> dict[int, tuple[int, int | None]]:
+        """Rows and lines of each finished window when it was last written."""
         try:
-            log = self.spark.read.schema("batch long, rows long, entry long").json(self.path)
+            log = self.spark.read.schema(self.SCHEMA).json(self.path)
         except AnalysisException:
             return {}
-        return {r["batch"]: r["rows"] for r in log.groupBy("batch").agg(F.max_by("rows", "entry").alias("rows")).collect()}
+        return {r["batch"]: tuple(r["last"]) for r in log.groupBy("batch").agg(F.max_by(F.struct("rows", "lines"), "entry").alias("last")).collect()}
 
-    def append(self, batch: int, rows: int) -> None:
-        self.spark.createDataFrame([(batch, rows, time.time_ns())], "batch long, rows long, entry long").coalesce(1).write.mode(
+    def append(self, batch: int, rows: int, lines: int | None = None) -> None:
+        self.spark.createDataFrame([(batch, rows, lines, time.time_ns())], self.SCHEMA).coalesce(1).write.mode(
             "append").json(self.path)
 
 
@@ -70,11 +73,22 @@ def window_of(column: str, batch_days: int) -> Column:
     return F.floor(F.datediff(F.col(column), F.lit(GRID_ORIGIN.date())) / batch_days).cast("long")
 
 
-def changed_windows(invoices: DataFrame, log: WindowLog, batch_days: int) -> dict[int, int]:
-    """Windows, in order, whose number of rows isn't the logged one, with that number."""
-    counts = invoices.groupBy(window_of("recorded_at", batch_days).alias("batch")).count().collect()
+def invoice_windows(invoices: DataFrame, batch_days: int) -> DataFrame:
+    """Each ``invoice_id`` with every window (``batch``) that holds a copy of it."""
+    return invoices.select("invoice_id", window_of("recorded_at", batch_days).alias("batch")).distinct()
+
+
+def changed_windows(invoices: DataFrame, log: WindowLog, batch_days: int, lines: DataFrame | None = None) -> dict[int, tuple[int, int | None]]:
+    """Windows, in order, whose numbers of rows and of ``lines`` (if given) aren't the logged ones, with these numbers."""
+    counts = invoices.groupBy(window_of("recorded_at", batch_days).alias("batch")).agg(F.count("*").alias("rows"))
+    if lines is None:
+        counts = counts.withColumn("lines", F.lit(None).cast("long"))
+    else:
+        of_invoice = lines.groupBy("invoice_id").agg(F.count("*").alias("n"))
+        of_window = invoice_windows(invoices, batch_days).join(of_invoice, "invoice_id").groupBy("batch").agg(F.sum("n").alias("lines"))
+        counts = counts.join(of_window, "batch", "left").select("batch", "rows", F.coalesce("lines", F.lit(0)).alias("lines"))
     known = log.read()
-    return {r["batch"]: r["count"] for r in sorted(counts) if known.get(r["batch"]) != r["count"]}
+    return {r["batch"]: (r["rows"], r["lines"]) for r in sorted(counts.collect()) if known.get(r["batch"]) != (r["rows"], r["lines"])}
 
 
 def window_rows(invoices: DataFrame, batch: int, batch_days: int) -> DataFrame:
@@ -102,7 +116,7 @@ def incremental_invoice_load(spark: SparkSession, root: str, target: str, batch_
     invoices = load_store(spark, root).invoices
     rows_path = os.path.join(target, "rows")
     log = WindowLog(spark, os.path.join(target, "_windows"))
-    for batch, rows in list(changed_windows(invoices, log, batch_days).items())[:stop_after]:
+    for batch, (rows, _) in list(changed_windows(invoices, log, batch_days).items())[:stop_after]:
         _write_partition(latest_rows(window_rows(invoices, batch, batch_days)), rows_path, batch)
         log.append(batch, rows)
     return merged_invoices(spark, rows_path)
@@ -127,17 +141,16 @@ def incremental_matrix_refresh(spark: SparkSession, root: str, target: str, batc
     deltas_path = os.path.join(target, "deltas")
 
     log = WindowLog(spark, os.path.join(target, "_windows"))
-    changed = dict(list(changed_windows(store.invoices, log, batch_days).items())[:stop_after])
+    changed = dict(list(changed_windows(store.invoices, log, batch_days, store.invoice_lines).items())[:stop_after])
     if not changed:
         return current_matrix(spark, deltas_path)
 
-    windows = store.invoices.select("invoice_id", window_of("recorded_at", batch_days).alias("batch")).where(F.col("batch").isin(list(changed)))
-    of_invoice = windows.groupBy("invoice_id").agg(F.min("batch").alias("batch"))
+    windows = invoice_windows(store.invoices, batch_days).where(F.col("batch").isin(list(changed)))
     lines_path = scratch_path(spark, "window-lines")
-    store.invoice_lines.join(of_invoice, "invoice_id").write.partitionBy("batch").parquet(lines_path)
+    store.invoice_lines.join(windows, "invoice_id").write.partitionBy("batch").parquet(lines_path)
     lines = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in store.invoice_lines.schema)}, batch long").parquet(lines_path)
 
-    for batch, rows in changed.items():
+    for batch, (rows, n_lines) in changed.items():
         new = window_rows(store.invoices, batch, batch_days).select("invoice_id").distinct()
         try:
             other = spark.read.parquet(ids_path).where(F.col("batch") != F.lit(batch)).select("invoice_id")
@@ -150,7 +163,7 @@ def incremental_matrix_refresh(spark: SparkSession, root: str, target: str, batc
         frames["invoices"] = window_rows(store.invoices, batch, batch_days).join(ids, "invoice_id", "left_semi")
         frames["invoice_lines"] = lines.where(F.col("batch") == F.lit(batch)).drop("batch").join(ids, "invoice_id", "left_semi")
         _write_partition(customer_media_consumption_exact(FrameStore(spark, frames)), deltas_path, batch)
-        log.append(batch, rows)
+        log.append(batch, rows, n_lines)
     return current_matrix(spark, deltas_path)
 
 

@@ -4,6 +4,7 @@ tables as one uninterrupted run, which equal the full rebuild."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.plans import incremental as I
 from encore.plans.matrix import CUSTOMER_MEDIA_CONSUMPTION_SQL, MATRIX_GRAIN
@@ -89,3 +90,17 @@ def test_rows_delivered_out_of_order_are_not_lost(spark, tmp_path):
     assert_frames_match(loaded, expected.execute(I.INCREMENTAL_INVOICE_LOAD_SQL).df(), ["invoice_id"])
     assert_frames_match(matrix, expected.execute(CUSTOMER_MEDIA_CONSUMPTION_SQL).df(), MATRIX_GRAIN)
     assert_frames_match(countries, expected.execute(sales.STREAM_COUNTRY_REVENUE_SQL).df(), ["billing_country"])
+
+
+def test_lines_delivered_after_their_invoices_are_added(spark, tmp_path):
+    import os
+    import shutil
+
+    root, source = str(tmp_path / "store"), data_dir("sf0.001")
+    shutil.copytree(source, root, ignore=shutil.ignore_patterns("invoice_lines.parquet"))
+    lines = spark.read.parquet(os.path.join(source, "invoice_lines.parquet"))
+    for late in (False, True):
+        part = lines.where((F.col("invoice_id") % 3 == 0) == late)
+        part.coalesce(1).write.mode("append").parquet(f"{root}/invoice_lines.parquet")
+        matrix = I.incremental_matrix_refresh(spark, root, str(tmp_path / "matrix"), batch_days=1000)
+    assert_frames_match(matrix, duck(source).execute(CUSTOMER_MEDIA_CONSUMPTION_SQL).df(), MATRIX_GRAIN)
