@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 from encore.llm.decontaminate import find_benchmark_passages
 from encore.llm.jaccard_join import similar_text_components
 from encore.llm.language import identify_language, train_language_model
+from encore.llm.lexical_search import build_index, search_index
 from encore.llm.neighbours import nearest_neighbours
 from encore.llm.piece_transducer import encode_pieces
 from encore.llm.repeated_spans import digest, remove_repeated_spans
 from encore.llm.site_lines import drop_repeated_lines
 from encore.llm.site_style import extract_main_text
+from encore.llm.token_alignment import align_tokens, count_links
 from encore.llm.token_archive import read_token_archive, token_checksums, write_token_archive
+from encore.llm.token_counts import token_count
 from encore.llm.toxicity import score_toxicity, train_toxicity_model
 from encore.runtime import scratch_path
 
+#: Tokens that the context of a model has room for.
+CONTEXT_TOKENS = 4096
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -94,3 +100,23 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Digest of what is left of all documents without passages of 200 bytes that occur elsewhere too."""
     return digest(remove_repeated_spans(_table(spark, root, "documents"), 200))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Size of all documents in SentencePiece tokens, and which of them don't fit a model's context."""
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    counts = _table(spark, root, "documents").select(
+        "doc_id", size.alias("n_bytes"), token_count("text", tokenizer_file("piece_bpe_32k.model")).alias("n_tokens"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Alignment of the byte-level tokens of all documents with their SentencePiece tokens, and how usual it is."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    counted = count_links(align_tokens(_table(spark, root, "documents"), *files, digest=True))
+    return counted.withColumnRenamed("groups", "groups_sha256")
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item."""
+    return search_index(build_index(_table(spark, root, "documents")), _table(spark, root, "benchmark"), 20)
