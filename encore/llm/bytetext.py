@@ -158,9 +158,13 @@ def examples(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.n
 
 
 class KnownLists:
-    """Lists of ids by 64-bit key, for what a task has worked out before."""
+    """Lists of ids by 64-bit key, for what a task has worked out before.
 
-    def __init__(self, most: int = 3_000_000):
+    They take up to about ``most`` bytes. A worker process outlives its tasks, so a
+    task calls :meth:`clear` when it ends.
+    """
+
+    def __init__(self, most: int = 48_000_000):
         self.most = most
         self.clear()
 
@@ -170,7 +174,7 @@ class KnownLists:
 
     def missing(self, keys: np.ndarray) -> np.ndarray:
         """Which of the keys aren't known yet. Forgets everything first when full."""
-        if len(self.keys) > self.most:
+        if 32 * len(self.keys) + 4 * len(self.ids) > self.most:
             self.clear()
         if not len(self.keys):
             return np.arange(len(keys))

@@ -18,12 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from encore.llm.bytetext import chunks, distinct_words, mix, split_words
+from encore.runtime import pin
 
 ORDER = 4
-#: N-grams kept over all languages, the most frequent ones of each. It bounds what is sent to tasks.
-MODEL_NGRAMS = 400_000
+#: N-grams kept of each language, the most frequent ones. It bounds what is sent to tasks.
+LANGUAGE_NGRAMS = 100_000
 DISCOUNT = 0.75
 #: Unseen characters are spread over so many.
 ALPHABET = 1000
@@ -115,7 +117,7 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, counts: pd.DataFrame) -> LanguageModel:
-        """From the n-gram counts of :func:`count_ngrams`."""
+        """From the n-grams of :func:`weigh_ngrams`."""
         languages = sorted(counts["lang"].unique())
         counts = counts.assign(column=np.searchsorted(languages, counts["lang"]))
         for name in ("gram", "context", "tail"):
@@ -123,15 +125,11 @@ class LanguageModel:
         model = cls(languages, [], [], [], [])
         for n in range(1, ORDER + 1):
             own = counts[counts["n"] == n]
-            if n < ORDER:  # shorter n-grams count by how many characters they follow
-                longer = counts[counts["n"] == n + 1].groupby(["column", "tail"]).size().rename("times").reset_index()
-                own = own.drop(columns="times").merge(longer, left_on=["column", "gram"], right_on=["column", "tail"], suffixes=("", "_"))
             keys = np.unique(own["gram"].to_numpy(np.uint64))
             contexts, place = np.unique(own["context"].to_numpy(np.uint64), return_inverse=True)
             column, times = own["column"].to_numpy(), own["times"].to_numpy(float)
             total, kinds = np.zeros((2, len(contexts), len(languages)))
-            np.add.at(total, (place, column), times)
-            np.add.at(kinds, (place, column), 1)
+            total[place, column], kinds[place, column] = own["total"], own["kinds"]
             weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
             chance = np.zeros((len(keys), len(languages)))
             chance[np.searchsorted(keys, own["gram"].to_numpy(np.uint64)), column] = np.maximum(times - DISCOUNT, 0) / total[place, column]
@@ -196,18 +194,35 @@ class LanguageModel:
         return costs / np.maximum(sizes, 1)[:, None], sizes
 
 
+def weigh_ngrams(counts: DataFrame) -> DataFrame:
+    """Kneser-Ney counts of all n-grams, with those of their contexts (``total``) and how many n-grams these begin (``kinds``).
+
+    N-grams of the highest order count by their occurrences, shorter ones by how
+    many different characters come before them. Before those at the start of a
+    word there is none, so they keep their occurrences.
+    """
+    before = counts.where("n > 1").groupBy("lang", (F.col("n") - 1).alias("n"), F.col("tail").alias("gram")).agg(F.count("*").alias("before"))
+    weighed = counts.withColumnRenamed("times", "seen").join(before, ["lang", "n", "gram"], "left").withColumn("times", F.coalesce("before", "seen"))
+    contexts = weighed.groupBy("lang", "n", "context").agg(F.sum("times").alias("total"), F.count("*").alias("kinds"))
+    return weighed.join(contexts, ["lang", "n", "context"])
+
+
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Learn from all rows of ``docs`` that have a text and a language, and calibrate what is rejected."""
+    """Learn from all rows of ``docs`` that have a text and a language, and calibrate what is rejected.
+
+    Without any such row the model knows no language and rejects every text.
+    """
     docs = docs.select("text", "lang").where("text is not null and lang is not null")
-    counts = count_ngrams(docs)
-    n_languages = max(1, docs.select("lang").distinct().count())
-    often = Window.partitionBy("lang").orderBy(F.desc("times"), "n", "gram")
-    kept = counts.withColumn("place", F.row_number().over(often)).where(F.col("place") <= MODEL_NGRAMS // n_languages).drop("place").toPandas()
+    often = Window.partitionBy("lang").orderBy(F.desc("seen"), "n", "gram")
+    ranked = weigh_ngrams(pin(count_ngrams(docs))).withColumn("place", F.row_number().over(often))
+    kept = ranked.where(F.col("place") <= LANGUAGE_NGRAMS).select("lang", "n", "gram", "context", "tail", "times", "total", "kinds").toPandas()
     if not len(kept):
-        raise ValueError("no text with a language to learn from")
+        return LanguageModel([], [], [], [], [])
     model = LanguageModel.fit(kept)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Batches) -> Batches:
+        model = shared.value
         for batch in batches:
             entropy, size = model.cross_entropies(batch["text"])
             own = np.searchsorted(model.languages, batch["lang"].to_pylist())
@@ -218,6 +233,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     model.usual, model.spread = np.full((2, len(model.languages)), np.inf)
     for k, mean, deviation in usual:
         model.usual[k], model.spread[k] = mean, max(deviation, 0.05)
+    shared.destroy()
     return model
 
 
@@ -234,6 +250,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, *keep: Column | str
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
+            if not model.languages:
+                nothing = [pa.array([x] * len(batch), t) for x, t in ((UNKNOWN, pa.string()), (0.0, pa.float64()), (True, pa.bool_()))]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *nothing], [*batch.schema.names[:-1], "lang_pred", "score", "rejected"])
+                continue
             entropy, size = model.cross_entropies(batch["_text"])
             best = entropy.argmin(1)
             least = entropy.min(1)
@@ -246,5 +266,5 @@ def identify_language(docs: DataFrame, model: LanguageModel, *keep: Column | str
                 [*out.schema.names, "lang_pred", "score", "rejected"])
 
     rows = docs.select(*keep, F.col("text").alias("_text"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(predict, f"{fields}, lang_pred string, score double, rejected boolean")
+    shape = StructType(rows.schema.fields[:-1]).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    return rows.mapInArrow(predict, shape)

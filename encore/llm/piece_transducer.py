@@ -164,6 +164,7 @@ def encode_pieces(docs: DataFrame, model_file: str, *keep: Column | str) -> Data
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
             out = batch.drop_columns(["_text"])
             yield pa.RecordBatch.from_arrays([*out.columns, lists, pa.array(np.diff(ends)), pa.array(same, pa.bool_())], [*out.schema.names, "piece_ids", "n_pieces", "round_trip"])
+        transducer.known.clear()
 
     rows = docs.select(*keep, F.col("text").alias("_text"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])

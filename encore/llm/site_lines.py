@@ -36,10 +36,12 @@ def drop_repeated_lines(docs: DataFrame, site: str = "source", ratio: float = BO
     A site has at most (lines of an average page) / ``ratio`` such lines, so its
     list travels with each of its texts and no text is split and gathered again.
     """
-    bad = repeated_site_lines(docs, site, ratio, least_pages).groupBy("site").agg(F.collect_set("line").alias("_bad"))
-    rows = docs.join(bad.withColumnRenamed("site", "_site"), docs[site] == F.col("_site"), "left").drop("_site")
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x: ~F.array_contains("_bad", F.xxhash64(F.trim(x))))
-    marked = rows.withColumn("_kept", F.when(F.col("_bad").isNotNull(), kept))
-    return marked.withColumn("n_lines_dropped", F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0))).withColumn(
-        "text", F.when(F.col("n_lines_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col("text"))).drop("_bad", "_kept")
+    bad = repeated_site_lines(docs, site, ratio, least_pages).groupBy("site").agg(F.collect_set("line").alias("bad"))
+    rows = docs.select(F.struct("*").alias("row"))  # so that no column of docs can clash with ours
+    text = F.col("row")["text"]
+    kept = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("bad", F.xxhash64(F.trim(x))))
+    marked = rows.join(bad, F.col("row")[site] == F.col("site"), "left").withColumn("kept", F.when(F.col("bad").isNotNull(), kept))
+    marked = marked.withColumn("n", F.coalesce(F.size(F.split(text, "\n")) - F.size("kept"), F.lit(0)))
+    cut = F.when(F.col("n") > 0, F.array_join("kept", "\n")).otherwise(text)
+    columns = [cut.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_lines_dropped"]
+    return marked.select(*columns, F.col("n").alias("n_lines_dropped"))

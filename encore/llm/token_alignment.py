@@ -267,6 +267,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, digest: bool = F
                         yield blocks.close()
         if blocks.rows:
             yield blocks.close()
+        pair.a.known.clear()
 
     def cut(batches: Batches) -> Batches:
         pair = _pair(byte_level, pieces)

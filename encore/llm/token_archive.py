@@ -143,6 +143,7 @@ def write_token_archive(docs: DataFrame, path: str, tokenizer: str) -> None:
                     size += len(own) + 1
         if doc_ids:
             yield _shard(doc_ids, lengths, ids, bits)
+        encoder.known.clear()
 
     docs = docs.select("doc_id", "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

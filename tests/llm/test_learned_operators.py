@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from encore.llm.language import identify_language, train_language_model
+from encore.llm.language import _hashes, identify_language, train_language_model
 from encore.llm.neighbours import cosine, nearest_neighbours
 from encore.llm.site_style import blocks, extract_main_text
 from encore.llm.toxicity import score_toxicity, train_toxicity_model
@@ -32,8 +32,16 @@ def test_language_of_unseen_texts(spark):
     assert np.mean([r.lang == r.lang_pred for r in held_out]) > 0.95 and not any(r.rejected for r in held_out)
     assert [got[k].lang_pred for k in (900, 901, 902, 903)] == ["und", "und", "und", "cc"]
     assert got[900].rejected and got[900].score == 0 and 0 <= got[903].score <= 1
-    with pytest.raises(ValueError):
-        train_language_model(docs.where("lang is null"))
+    nothing = train_language_model(docs.where("lang is null"))
+    assert {tuple(r) for r in identify_language(docs, nothing).collect()} == {("und", 0.0, True)}
+
+
+def test_starts_of_words_count_too(spark):
+    docs = spark.createDataFrame([("the then them thorn", "aa"), ("other", "aa")], "text string, lang string")
+    model = train_language_model(docs)
+    chars = np.array([0, *map(ord, "the"), 0], np.uint64)
+    for n in (2, 3):  # the start with one letter, and with two
+        assert _hashes(chars, n)[n - 1] in model.grams[n - 1]
 
 
 def test_toxic_words_with_gaps(spark):
