@@ -20,8 +20,15 @@ from encore.runtime import pin
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that no language model accepts: without letters, or unlike any language's texts."""
-    return identify_language(docs, train_language_model(docs), *docs.columns).where("not rejected").select(docs.columns)
+    """Leave out documents that no language model accepts: without letters, or unlike any language's texts.
+
+    Where no document names its language, there is nothing to judge by and all stay.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs
+    judged = identify_language(docs, model, F.struct(*docs.columns).alias("document"))
+    return judged.where("not rejected").select("document.*")
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
