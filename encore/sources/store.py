@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.sources.schemas import STORE_SCHEMAS
 
 
-#: Part files whose footers are read at the same time.
-FOOTERS_AT_ONCE = 16
+#: Part files whose footers one task reads, and files that the driver looks into at the same time.
+FOOTERS_PER_TASK, FILES_AT_ONCE = 100, 16
 
 
 class SchemaMismatch(ValueError):
@@ -48,18 +52,41 @@ def _check_schema(name: str, found: T.StructType) -> None:
             )
 
 
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The columns and types that each file's footer names; the file's own name where Python can't open it."""
+    import pyarrow.parquet as pq
+    from pyarrow import fs
+
+    def columns(file: str) -> str:
+        try:
+            system, path = fs.FileSystem.from_uri(file)
+            return pq.read_schema(path, filesystem=system).remove_metadata().to_string(truncate_metadata=False)
+        except (OSError, ValueError):  # a store that only Spark's readers know
+            return file
+
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch["file"], pa.array([columns(f) for f in batch["file"].to_pylist()], pa.string())], ["file", "columns"])
+
+
 def _part_schemas(spark: SparkSession, files: list[str]) -> list[T.StructType]:
-    """Schema of each part file, from its footer alone."""
-    with ThreadPool(min(FOOTERS_AT_ONCE, len(files))) as pool:
-        return pool.map(lambda file: spark.read.parquet(file).schema, files)
+    """The different schemas among part files.
+
+    The tasks of one job read the footers and tell which are alike; Spark's
+    reader then looks into one file of each kind.
+    """
+    tasks = len(files) // FOOTERS_PER_TASK + 1
+    rows = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks)
+    kinds = rows.mapInArrow(_footers, "file string, columns string").groupBy("columns").agg(F.min("file").alias("file")).collect()
+    with ThreadPool(min(FILES_AT_ONCE, len(kinds))) as pool:
+        return pool.map(lambda kind: spark.read.parquet(unquote(kind.file)).schema, kinds)
 
 
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
     """Read one store table, checked against and cast to its declared schema.
 
-    The check reads only Parquet footers (no data), but those of all part files:
-    Spark would fill a column that one of them lacks with nulls. A missing
-    column or an incompatible type raises :class:`SchemaMismatch`.
+    The check reads only Parquet footers (no data), but those of all part files,
+    in one job: Spark would fill a column that one of them lacks with nulls. A
+    missing column or an incompatible type raises :class:`SchemaMismatch`.
     """
     wanted = STORE_SCHEMAS[name]
     raw = spark.read.parquet(table_path(root, name))

@@ -97,7 +97,10 @@ def test_lines_delivered_after_their_invoices_are_added(spark, tmp_path):
     import shutil
 
     root, source = str(tmp_path / "store"), data_dir("sf0.001")
-    shutil.copytree(source, root, ignore=shutil.ignore_patterns("invoice_lines.parquet"))
+    os.makedirs(root)
+    for name in os.listdir(source):
+        if name != "invoice_lines.parquet":
+            shutil.copy(f"{source}/{name}", f"{root}/{name}")
     lines = spark.read.parquet(os.path.join(source, "invoice_lines.parquet"))
     for late in (False, True):
         part = lines.where((F.col("invoice_id") % 3 == 0) == late)

@@ -61,3 +61,12 @@ def test_every_part_file_is_checked(spark, tmp_path, fault):
     bad.coalesce(1).write.mode("append").parquet(path)
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(tmp_path), "tracks")
+
+
+def test_many_part_files_take_few_jobs(spark, tmp_path):
+    albums = spark.read.parquet(os.path.join(data_dir("sf0.001"), "albums.parquet"))
+    albums.repartition(150).write.parquet(str(tmp_path / "albums with spaces" / "albums.parquet"))
+    group = "footer check"
+    spark.sparkContext.setJobGroup(group, group)
+    assert read_table(spark, str(tmp_path / "albums with spaces"), "albums").count() == albums.count()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) < 12
