@@ -22,6 +22,7 @@ from encore.plans import questions as _questions
 from encore.plans import reports as _reports
 from encore.plans import segments as _segments
 from encore.plans import value as _value
+from encore.plans.sales import sales_until
 from encore.runtime import configure, pin, scratch_path
 from encore.sources.store import load_store
 
@@ -330,6 +331,20 @@ def customer_segmentation(spark: SparkSession, root: str, out: str | None = None
     return _segments.customer_segmentation(_summary(spark, root, matrix), out=path)
 
 
+def segment_migration(spark: SparkSession, root: str, out: str | None = None, before: date = date(2025, 1, 1)) -> DataFrame:
+    """Segment of each customer now, and the one where sales until the day ``before`` would have put them.
+
+    Writes the segmentation, the customers' moves and their numbers under ``out``.
+    """
+    path = out or scratch_path(spark, "segment_migration")
+    customer_segmentation(spark, root, os.path.join(path, "customer_segmentation"))
+    past = _features.customer_summary(sales_until(_store(spark, root), before), as_of=before)
+    moves, counts = _segments.segment_migration(os.path.join(path, "customer_segmentation"), past)
+    counts.write.mode("overwrite").parquet(os.path.join(path, "moves"))
+    moves.write.mode("overwrite").parquet(os.path.join(path, "customers"))
+    return spark.read.parquet(os.path.join(path, "customers"))
+
+
 def segment_profile(spark: SparkSession, root: str) -> DataFrame:
     summary = pin(_summary(spark, root))
     labels, _, _ = _segments.segment(summary)

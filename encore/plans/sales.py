@@ -16,14 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.columns import line_amount
+from encore.sources.schemas import STORE_TABLES
+from encore.sources.store import FrameStore
 
 INVOICE_COLUMNS = ["invoice_id", "customer_id", "invoice_date", "recorded_at", "total"]
 LINE_COLUMNS = ["invoice_line_id", "invoice_id", "track_id", "unit_price", "quantity"]
 
 
-def distinct_rows(df: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key; valid where rows equal in the key are copies."""
-    return df.dropDuplicates(key)
+def sales_until(store, day) -> FrameStore:
+    """The store as it was before ``day``: only invoices of earlier sales, so that their lines alone count."""
+    frames = {name: store.table(name) for name in STORE_TABLES}
+    return FrameStore(store.spark, frames | {"invoices": store.invoices.where(F.col("invoice_date") < F.lit(day))})
 
 
 def clean_invoices(store, columns: list[str] | None = None) -> DataFrame:

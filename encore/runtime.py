@@ -32,6 +32,7 @@ def local_session(app: str = "encore", cores: int = 8) -> SparkSession:
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
