@@ -237,6 +237,10 @@ def track_pair_copurchase(spark: SparkSession, root: str) -> DataFrame:
     return _behaviour.track_pair_copurchase(_store(spark, root))
 
 
+def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return _behaviour.track_recommendations(_store(spark, root))
+
+
 def approx_buyers_per_artist(spark: SparkSession, root: str) -> DataFrame:
     return _behaviour.approx_buyers_per_artist(_store(spark, root))
 
@@ -434,6 +438,14 @@ def incremental_matrix_refresh(spark: SparkSession, root: str, out: str | None =
     return incremental.incremental_matrix_refresh(spark, root, out or scratch_path(spark, "incremental_matrix_refresh"))
 
 
+def sales_ledger_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Keep daily sales current from the header and line feeds; a rerun on the same ``out`` takes what is new."""
+    from encore.plans import ledger
+
+    configure(spark)
+    return ledger.sales_ledger_refresh(spark, root, out or scratch_path(spark, "sales_ledger_refresh"))
+
+
 # -- nightly batch -------------------------------------------------------------------
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.columns import as_money
+from encore.operators.bitmaps import member_bitmaps, union_sizes
 from encore.operators.hierarchy import ancestor_chains
 from encore.operators.topk import top_k_first, top_k_per_group, top_k_with_ties
 from encore.plans.sales import SALES_LINES_CTE, sales_lines
+from encore.runtime import pin
 
 
 def customers_per_employee(store) -> DataFrame:
@@ -98,24 +100,21 @@ def top_playlists_by_profit(store, k: int = 3) -> DataFrame:
 
 
 def playlist_revenue(store) -> DataFrame:
-    """Tracks, sold tracks, buyers and revenue of every playlist."""
+    """Tracks, sold tracks, buyers and revenue of every playlist.
+
+    The buyers of each track go through the playlist bridge as bitmaps, so a hit
+    track on many playlists doesn't send a row per buyer to each of them.
+    """
     bridge = store.playlist_tracks.select("playlist_id", "track_id").distinct()
     lines = sales_lines(store, header_columns=("customer_id",), line_columns=("track_id", "unit_price", "quantity"))
-    per_track = lines.groupBy("track_id").agg(F.sum("amount").alias("revenue"))
-    track_buyers = lines.select("track_id", "customer_id").distinct()
-    held = bridge.join(per_track, "track_id", "left")
+    bought = pin(lines.groupBy("track_id", "customer_id").agg(F.sum("amount").alias("revenue")))
+    held = bridge.join(bought.groupBy("track_id").agg(F.sum("revenue").alias("revenue")), "track_id", "left")
     money = held.groupBy("playlist_id").agg(
         F.countDistinct("track_id").alias("tracks"),
         F.count("revenue").alias("sold_tracks"),
         F.sum("revenue").alias("revenue"),
     )
-    buyers = (
-        bridge.join(track_buyers, "track_id", "inner")
-        .select("playlist_id", "customer_id")
-        .distinct()
-        .groupBy("playlist_id")
-        .agg(F.count(F.lit(1)).alias("buyers"))
-    )
+    buyers = union_sizes(bridge.join(member_bitmaps(bought, "track_id", "customer_id"), "track_id"), "playlist_id", "buyers")
     playlists = store.playlists.select("playlist_id", "name").dropDuplicates(["playlist_id"])
     return (
         playlists.join(money, "playlist_id", "left")

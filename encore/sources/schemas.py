@@ -51,6 +51,15 @@ STORE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+#: Feeds that the store's system delivers beside its tables. ``line_feed`` has the
+#: invoice lines with their arrival time, and corrections of them.
+FEED_SCHEMAS: dict[str, T.StructType] = {
+    "line_feed": _schema(
+        ("delivery_id", _L), ("invoice_line_id", _L), ("invoice_id", _L), ("track_id", _L),
+        ("unit_price", _MONEY), ("quantity", _I), ("recorded_at", _TS),
+    ),
+}
+
 #: The key whose repeats mark redelivered copies of one row, per table.
 #: ``playlist_tracks`` has no key: a copy repeats the whole pair.
 COPY_KEYS: dict[str, list[str]] = {

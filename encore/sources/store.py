@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.sources.schemas import STORE_SCHEMAS
+from encore.sources.schemas import FEED_SCHEMAS, STORE_SCHEMAS
 
 
 #: Part files whose footers one task reads, and files that the driver looks into at the same time.
@@ -27,6 +27,11 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def declared_schema(name: str) -> T.StructType:
+    """Columns and types of a store table or feed."""
+    return STORE_SCHEMAS.get(name) or FEED_SCHEMAS[name]
+
+
 def _compatible(found: T.DataType, wanted: T.DataType) -> bool:
     if found == wanted:
         return True
@@ -42,7 +47,7 @@ def _compatible(found: T.DataType, wanted: T.DataType) -> bool:
 
 def _check_schema(name: str, found: T.StructType) -> None:
     types = {f.name: f.dataType for f in found.fields}
-    for field in STORE_SCHEMAS[name].fields:
+    for field in declared_schema(name).fields:
         if field.name not in types:
             raise SchemaMismatch(f"{name}: column {field.name} is missing")
         if not _compatible(types[field.name], field.dataType):
@@ -88,7 +93,7 @@ def read_table(spark: SparkSession, root: str, name: str, validate: bool = True)
     in one job: Spark would fill a column that one of them lacks with nulls. A
     missing column or an incompatible type raises :class:`SchemaMismatch`.
     """
-    wanted = STORE_SCHEMAS[name]
+    wanted = declared_schema(name)
     raw = spark.read.parquet(table_path(root, name))
     if validate:
         _check_schema(name, raw.schema)

@@ -19,8 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.runtime import configure, scratch_path
-from encore.sources.schemas import STORE_SCHEMAS
-from encore.sources.store import read_table
+from encore.sources.store import declared_schema, read_table
 
 
 #: Keeps the state of streams on local disk, backed up to their checkpoint.
@@ -35,7 +34,7 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: i
     """
     configure(spark).conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     read_table(spark, root, name)  # fails on a missing column or wrong type
-    reader = spark.readStream.schema(STORE_SCHEMAS[name])
+    reader = spark.readStream.schema(declared_schema(name))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     return reader.parquet(os.path.join(root, f"{name}.parquet*"))
@@ -65,3 +64,24 @@ def run_complete(result: DataFrame, name: str, out: str | None = None, checkpoin
     )
     query.awaitTermination()
     return spark.read.parquet(out)
+
+
+def run_append(result: DataFrame, name: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Run a stream over everything available now and return all rows that it ever wrote to ``out``.
+
+    The file sink logs the files of each finished trigger, so one that is
+    retried after a stop leaves no row twice.
+    """
+    spark = result.sparkSession
+    out = out or scratch_path(spark, name)
+    query = (
+        result.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint or scratch_path(spark, f"{name}-checkpoint"))
+        .queryName(name)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(result.schema).parquet(out)

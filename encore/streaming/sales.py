@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.columns import as_money, line_amount, normalized_country
-from encore.sources.store import read_table
-from encore.streaming.feeds import run_complete, table_stream
+from encore.streaming.feeds import run_append, run_complete, table_stream
+
 
 def distinct_invoices(stream: DataFrame) -> DataFrame:
     """The invoice stream with redelivered copies dropped."""
@@ -98,33 +98,44 @@ def stream_country_revenue(spark: SparkSession, root: str, out: str | None = Non
     )
 
 
-def track_sales(lines: DataFrame, invoice_ids: DataFrame) -> DataFrame:
-    """Per track: distinct lines with a delivered header, units and exact revenue.
+def with_headers(lines: DataFrame, key: str, invoices: DataFrame, *header: str) -> DataFrame:
+    """Lines, once per ``key``, joined with their invoice's ``header`` columns; both are streams.
+
+    Whichever comes first waits in the state store for the other, without a time
+    limit, so a line isn't lost if its header comes months or restarts later.
+    """
+    heads = distinct_invoices(invoices.select("invoice_id", *header)).withColumnRenamed("invoice_id", "_invoice_id")
+    return lines.dropDuplicates([key]).join(heads, F.col("invoice_id") == F.col("_invoice_id")).drop("_invoice_id")
+
+
+def track_sales(matched: DataFrame) -> DataFrame:
+    """Per track: lines with a delivered header, units and exact revenue.
 
-    ``invoice_ids`` is the static table of delivered headers; the semi join
-    keeps a line only when its header exists. The aggregate is partial per
-    task before its shuffle, so the hit track ships one row per task.
+    The aggregate is partial per task before its shuffle, so the hit track ships one row per task.
     """
-    kept = lines.dropDuplicates(["invoice_line_id"]).join(invoice_ids, "invoice_id", "left_semi")
-    return kept.groupBy("track_id").agg(
+    return matched.groupBy("track_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("units"),
-        F.sum(line_amount()).alias("revenue_exact"),
+        F.sum("quantity").cast("long").alias("units"),
+        as_money(F.sum(line_amount())).alias("revenue"),
     )
 
 
 def stream_track_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """``track_id, lines, units, revenue`` from the invoice-line feed."""
-    lines = table_stream(spark, root, "invoice_lines")
-    headers = read_table(spark, root, "invoices").select("invoice_id").distinct()
-    result = run_complete(track_sales(lines, headers), "stream_track_sales", out=out and f"{out}/result",
-                          checkpoint=out and f"{out}/_checkpoint")
-    return result.select(
-        "track_id",
-        F.col("lines").cast("long").alias("lines"),
-        F.col("units").cast("long").alias("units"),
-        as_money("revenue_exact").alias("revenue"),
-    )
+    lines, invoices = table_stream(spark, root, "invoice_lines"), table_stream(spark, root, "invoices")
+    matched = run_append(with_headers(lines, "invoice_line_id", invoices), "stream_track_sales",
+                         out=out and f"{out}/lines", checkpoint=out and f"{out}/_checkpoint")
+    return track_sales(matched)
+
+
+def stream_matched_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every delivery of an invoice line with its customer and sale time, once both line and header are there."""
+    lines, invoices = table_stream(spark, root, "line_feed"), table_stream(spark, root, "invoices")
+    heads = invoices.withColumnRenamed("recorded_at", "header_recorded_at")
+    matched = with_headers(lines, "delivery_id", heads, "customer_id", "invoice_date", "header_recorded_at").select(
+        "delivery_id", "invoice_line_id", "invoice_id", "customer_id", "track_id", "invoice_date",
+        as_money(line_amount()).alias("amount"), F.greatest("recorded_at", "header_recorded_at").alias("matched_at"))
+    return run_append(matched, "stream_matched_sales", out=out and f"{out}/sales", checkpoint=out and f"{out}/_checkpoint")
 
 
 #: SQL (DuckDB dialect) of the final results over whole tables, used by the
@@ -168,3 +179,11 @@ SELECT track_id,
 FROM il WHERE invoice_id IN (SELECT invoice_id FROM invoices)
 GROUP BY track_id
 """
+
+STREAM_MATCHED_SALES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM line_feed),
+inv AS (SELECT DISTINCT invoice_id, customer_id, invoice_date, recorded_at FROM invoices)
+SELECT delivery_id, invoice_line_id, d.invoice_id, customer_id, track_id, invoice_date,
+       CAST(unit_price * quantity AS DOUBLE) AS amount, GREATEST(d.recorded_at, inv.recorded_at) AS matched_at
+FROM d JOIN inv USING (invoice_id)
+"""

@@ -35,7 +35,7 @@ def spark():
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in STORE_TABLES:
+    for t in [*STORE_TABLES, "line_feed"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
