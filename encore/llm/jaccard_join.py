@@ -9,8 +9,9 @@ other orders are then tested on the candidates' prefixes alone, and only pairs
 that pass under every order are verified on whole sets.
 
 Frequent shingles (a passage that thousands of texts quote) come last in
-every order. A fixed-size counting sketch of the whole corpus tells them
-apart, so the order is the same for all texts at any corpus size. A prefix
+every order. A counting sketch of the whole corpus tells them apart, the same for
+all texts. It grows with the corpus up to ``MOST_CELL_BITS``, so that a bucket of texts
+that meet at a rare shingle stays as small in a large corpus. A prefix
 reaches its text's frequent shingles only after all its rare ones. So two texts
 that meet at frequent shingles alone share nothing else, and are candidates
 only if each has as many frequent shingles as a link needs. Such texts, mostly
@@ -22,6 +23,7 @@ at least one shingle that isn't shared.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,8 +35,10 @@ from encore.llm.bytetext import chunks, mix, shingle_fingerprints, word_fingerpr
 from encore.llm.components import connected_components
 from encore.runtime import pin
 
-#: Cells in each of the two rows of the counting sketch, and the parts in which tasks send it.
-CELLS, PARTS = 1 << 20, 32
+#: Bytes of text for each cell in a row of the counting sketch, of about six bytes a shingle, and bounds of the cells' number in bits.
+BYTES_PER_CELL, LEAST_CELL_BITS, MOST_CELL_BITS = 48, 20, 25
+#: Parts in which tasks send the sketch.
+PARTS = 128
 #: Salts of the orders that are intersected after the first one.
 OTHER_ORDERS = (0x51ED270B9F1C6A55, 0x2545F4914F6CDD1D)
 #: 64-bit words in the bitmap of a set.
@@ -45,13 +49,16 @@ POSTINGS_PER_TASK = 300_000
 Batches = Iterator[pa.RecordBatch]
 
 
-def _cells(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (tokens >> np.uint64(44)).astype(np.int64), (tokens >> np.uint64(20)).astype(np.int64) & (CELLS - 1) | CELLS
+def _cells(tokens: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cell of each shingle in the first and in the second row."""
+    first, second = tokens >> np.uint64(64 - bits), tokens >> np.uint64(64 - 2 * bits)
+    return first.astype(np.int64), second.astype(np.int64) & ((1 << bits) - 1) | 1 << bits
 
 
 def _frequent(common: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    first, second = _cells(tokens)
-    return common[first] & common[second]
+    """Which shingles are marked in both rows; ``common`` has a bit for each cell."""
+    first, second = (common[c >> 3] >> (7 - (c & 7)).astype(np.uint8) & 1 for c in _cells(tokens, (4 * len(common)).bit_length() - 1))
+    return (first & second).astype(bool)
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -88,32 +95,33 @@ def _most_shared(x: str, y: str) -> Column:
 
 
 def _common_cells(docs: DataFrame, size: int) -> np.ndarray:
-    """Cells of the sketch with far more shingles than chance puts there, over all texts."""
+    """Bits of the sketch's cells that have far more shingles than chance puts there, over all texts."""
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max((n_bytes // BYTES_PER_CELL).bit_length(), LEAST_CELL_BITS), MOST_CELL_BITS)
 
     def count(batches: Batches) -> Batches:
-        total = np.zeros(2 * CELLS, np.uint32)
+        total = np.zeros(2 << bits, np.uint8)  # one task's 255 is far above any limit
         for batch in batches:
             for _, data, offsets in chunks(batch["text"]):
                 shingles, _ = shingle_fingerprints(*word_fingerprints(data, offsets), size)
-                for cells in _cells(shingles):
-                    np.add.at(total, cells, np.uint32(1))
-        parts = np.minimum(total, 65535).astype(np.uint16).reshape(PARTS, -1)
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "counts": [p.tobytes() for p in parts]})
-
-    def add(parts):
-        total = np.zeros(2 * CELLS // PARTS, np.uint64)
+                for cells in _cells(shingles, bits):
+                    cells, times = np.unique(cells, return_counts=True)
+                    total[cells] = np.minimum(total[cells] + times, 255)
+        parts = [zlib.compress(part, 1) for part in total.reshape(PARTS, -1)]
+        yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "counts": pa.array(parts, pa.binary())})
+
+    def mark(parts: pa.Table) -> pa.Table:
+        total = np.zeros((2 << bits) // PARTS, np.uint32)
         for counts in parts["counts"]:
-            total += np.frombuffer(counts.as_buffer(), np.uint16)
-        return pa.table({"part": parts["part"][:1], "counts": [total.tobytes()]})
+            total += np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint8)
+        usual = total.mean()  # cells are dealt by hash, so each part is like the whole
+        return pa.table({"part": parts["part"][:1], "counts": [np.packbits(total > usual + 2.5 * np.sqrt(usual) + 6).tobytes()]})
 
     shape = "part int, counts binary"
-    parts = docs.select("text").mapInArrow(count, shape).groupBy("part").applyInArrow(add, shape).collect()
-    total = np.zeros((PARTS, 2 * CELLS // PARTS), np.uint64)
-    for row in parts:
-        total[row.part] = np.frombuffer(row.counts, np.uint64)
-    total = total.reshape(-1)
-    usual = total.mean()
-    return total > usual + 2.5 * np.sqrt(usual) + 6
+    marked = np.zeros((PARTS, (2 << bits) // PARTS // 8), np.uint8)
+    for row in docs.select("text").mapInArrow(count, shape).groupBy("part").applyInArrow(mark, shape).collect():
+        marked[row.part] = np.frombuffer(row.counts, np.uint8)
+    return marked.reshape(-1)
 
 
 def _prefixes(docs: DataFrame, common, size: int, percent: int) -> DataFrame:
