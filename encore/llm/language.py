@@ -215,7 +215,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     docs = docs.select("text", "lang").where("text is not null and lang is not null")
     often = Window.partitionBy("lang").orderBy(F.desc("seen"), "n", "gram")
     ranked = weigh_ngrams(pin(count_ngrams(docs))).withColumn("place", F.row_number().over(often))
-    kept = ranked.where(F.col("place") <= LANGUAGE_NGRAMS).select("lang", "n", "gram", "context", "tail", "times", "total", "kinds").toPandas()
+    kept = ranked.where(F.col("place") <= LANGUAGE_NGRAMS).select("lang", "n", "gram", "context", "tail", "times", "total", "kinds").toArrow().to_pandas()
     if not len(kept):
         return LanguageModel([], [], [], [], [])
     model = LanguageModel.fit(kept)
