@@ -15,14 +15,26 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Bytes of text worked on at once; a longer text is a chunk of its own.
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 500_000
+#: Rows of text that Spark hands to a Python task at once.
+TEXTS_PER_BATCH = 2000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(20_240_501).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with Arrow batches of the session bounded for rows as long as texts.
+
+    Each running task holds a batch on both sides, in Spark's memory and in Python's.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+    return docs
+
+
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Split texts (nulls count as empty) into runs of rows of about ``limit`` bytes.
 

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.bytetext import chunks, mix, shingle_fingerprints, word_fingerprints
+from encore.llm.bytetext import chunks, in_small_batches, mix, shingle_fingerprints, word_fingerprints
 from encore.llm.components import connected_components
 from encore.runtime import pin
 
@@ -259,7 +259,7 @@ def similar_text_components(docs: DataFrame, percent: int = 75, size: int = 5) -
     stay alone. Equal sets are always linked, and one text stands for all of
     them. Ids are distinct and not null. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, in_small_batches(docs)
     cells = _common_cells(docs, size)
     common = spark.sparkContext.broadcast(cells)
     texts = pin(_prefixes(docs, common, size, percent))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from encore.llm.bytetext import chunks, distinct_words, mix, split_words
+from encore.llm.bytetext import chunks, distinct_words, in_small_batches, mix, split_words
 from encore.runtime import pin
 
 ORDER = 4
@@ -212,7 +212,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
 
     Without any such row the model knows no language and rejects every text.
     """
-    docs = docs.select("text", "lang").where("text is not null and lang is not null")
+    docs = in_small_batches(docs).select("text", "lang").where("text is not null and lang is not null")
     often = Window.partitionBy("lang").orderBy(F.desc("seen"), "n", "gram")
     ranked = weigh_ngrams(pin(count_ngrams(docs))).withColumn("place", F.row_number().over(often))
     kept = ranked.where(F.col("place") <= LANGUAGE_NGRAMS).select("lang", "n", "gram", "context", "tail", "times", "total", "kinds").toArrow().to_pandas()
