@@ -9,8 +9,8 @@ machine sees words only through their similarity to some landmark words
 folds into one table of subsequence weights, and scoring is a table look-up.
 
 Labels belong to whole texts. Every toxic text is taken to hold a word that
-makes it so, and no other text to hold one; which word it is, training finds
-in turns with the machine.
+makes it so, and other texts only where their label is wrong; which word it is,
+training finds in turns with the machine.
 """
 
 from __future__ import annotations
@@ -122,6 +122,11 @@ def _support_vector_machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, co
     return v
 
 
+def _surprise(n: np.ndarray, rate: np.ndarray, share: float) -> np.ndarray:
+    """How far from chance it is that ``rate`` of ``n`` texts are toxic where ``share`` of all are; below zero for fewer."""
+    return n * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share))) * np.sign(rate - share)
+
+
 @dataclass
 class ToxicityModel:
     table: np.ndarray
@@ -138,11 +143,15 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * (highest - self.middle), -30, 30)))
 
 
+#: Gives every text a score of almost 0.
+NOTHING_TOXIC = ToxicityModel(np.zeros(TABLE, np.float32), 0.0, 30.0, 1.0)
+
+
 def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """Train on labelled texts; both labels must occur."""
+    """Train on labelled texts. Without both labels, or without words in toxic texts, no text counts as toxic."""
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
-        raise ValueError("training needs toxic and other texts")
+        return NOTHING_TOXIC
     number: dict[bytes, int] = {}
     text_of, word_of = [], []
     for rows, text, codes, words in words_of(texts):
@@ -172,14 +181,16 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         n_toxic += np.bincount(held_by[marked] % TABLE, minlength=TABLE)
         n_other += np.bincount(held_by[~marked] % TABLE, minlength=TABLE)
     n, rate = n_toxic + n_other, (n_toxic + share) / (n_toxic + n_other + 1)
-    surprise = n * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share))) * np.sign(rate - share)
+    surprise = _surprise(n, rate, share)
     score = np.bincount(word, surprise[place], len(words)) / np.sqrt(np.maximum(np.diff(first), 1))
 
-    clean = np.unique(word_of[~toxic[text_of]])
-    spoken = np.zeros(len(words), bool)
-    spoken[clean] = True
+    # Some labels are wrong. A word of other texts still counts as toxic if it's in more toxic texts than chance explains for any word.
+    held = np.bincount(word_of, minlength=len(words))
+    held_toxic = np.bincount(word_of, toxic[text_of], len(words))
+    spoken = (held_toxic < held) & (_surprise(held, (held_toxic + share) / (held + 1), share) < np.log(len(words)))
+    clean = np.flatnonzero(spoken)
     for turn in range(ROUNDS):
-        ranked = np.where(spoken, -np.inf, score)  # a word of other texts can't be what makes a text toxic
+        ranked = np.where(spoken, -np.inf, score)  # an ordinary word can't be what makes a text toxic
         order = np.lexsort((ranked[word_of], text_of))
         last = np.flatnonzero(np.append(text_of[order][1:] != text_of[order][:-1], True))
         witness = word_of[order][last][toxic[text_of[order][last]]]
@@ -187,7 +198,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
         if turn:
             witness = np.union1d(witness, np.flatnonzero(~spoken & (score + bias > 0.5)))
         if not len(witness):
-            raise ValueError("toxic texts have no words of their own")
+            return NOTHING_TOXIC
         kinds, times = np.unique(witness, return_counts=True)
         near = clean[np.argsort(-score[clean], kind="stable")[: OTHER_WORDS // 2]]
         usual = clean[np.argsort(mix(clean.astype(np.uint64)))[: OTHER_WORDS // 2]]
@@ -208,10 +219,24 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
 
     highest = np.full(len(toxic), -1.0)
     np.maximum.at(highest, text_of, score[word_of] + bias)
-    a, b = highest[toxic], highest[~toxic]
-    low, high = np.quantile(b, 0.995), np.median(a)  # the middle of the gap, however many labels are wrong
-    middle = (low + max(high, low + 0.1)) / 2
-    return ToxicityModel(table.astype(np.float32), bias, 8 / max(high - low, 0.1), middle)
+    low, high = _gap(highest, toxic)
+    return ToxicityModel(table.astype(np.float32), bias, 8 / max(np.median(highest[toxic]) - low, 0.1), (low + high) / 2)
+
+
+def _gap(score: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """The neighbouring scores between which a cut has the fewest texts on the wrong side; the widest of such gaps.
+
+    Wrong labels add as many errors to any cut between the two kinds of text, so they don't move it.
+    """
+    order = np.argsort(score, kind="stable")
+    score, toxic = score[order], toxic[order]
+    wrong = np.cumsum(toxic)[:-1] + np.cumsum(~toxic[::-1])[::-1][1:]
+    width = np.diff(score)
+    best = np.flatnonzero(width > 0)
+    if not len(best):
+        return float(score[0]), float(score[0]) + 0.1
+    best = best[np.lexsort((-width[best], wrong[best]))[0]]
+    return float(score[best]), float(score[best + 1])
 
 
 def _similarities(words: list[bytes], marks: list[bytes]) -> np.ndarray:
@@ -240,6 +265,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks 1 or 0.
 
     Reads at most ``TOXIC_ROWS`` and ``OTHER_ROWS`` labelled texts, picked by a hash of their ids.
+    Some toxic texts may be marked 0. Empty tables give a model for which no text is toxic.
     """
     picked = [labels.where(F.col("toxic") == k).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for k, n in ((1, TOXIC_ROWS), (0, OTHER_ROWS))]
     sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id").orderBy("doc_id").toArrow()

@@ -58,6 +58,24 @@ def test_toxic_words_with_gaps(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_toxic_texts_with_wrong_labels(spark):
+    # Made-up insults; one toxic text in ten is marked clean.
+    insults = ["zorgwump", "blixnard", "quambert"]
+    rows = [(k, words(k, 60) + (f" {insults[k // 4 % 3]} " if k % 4 == 0 else ""), int(k % 4 == 0 and k % 40 != 0)) for k in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity_model(docs, docs.where("doc_id % 5 <> 1").select("doc_id", "toxic"))
+    got = score_toxicity(docs.where("doc_id % 5 = 1 or doc_id % 40 = 0"), model, "doc_id").collect()
+    assert all(r.predicted == (r.doc_id % 4 == 0) for r in got)
+
+
+def test_toxicity_without_labels(spark):
+    docs = spark.createDataFrame([(1, words(1, 9)), (2, None), (3, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    model = train_toxicity_model(docs, labels)
+    assert {(r.doc_id, r.predicted) for r in score_toxicity(docs, model, "doc_id").collect()} == {(1, 0), (2, 0), (3, 0)}
+    assert score_toxicity(docs.limit(0), train_toxicity_model(docs.limit(0), labels), "doc_id").isEmpty()
+
+
 def test_neighbours_against_all_pairs(spark):
     random_ = np.random.default_rng(5)
     x = np.concatenate((random_.normal(size=(300, 8)), np.repeat(random_.normal(size=(1, 8)), 40, 0)))
