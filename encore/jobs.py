@@ -403,6 +403,15 @@ def shap_importance(spark: SparkSession, root: str) -> DataFrame:
     return _shap(model, data, layout)
 
 
+def customer_spend_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How much every input column raises or lowers each customer's predicted spend against the average."""
+    from encore.plans.explain import spend_drivers
+
+    data, layout = _model_data(spark, root)
+    preds, model = _value.customer_value_model(data, layout)
+    return spend_drivers(model, preds, data, layout)
+
+
 def spend_model_holdout(spark: SparkSession, root: str) -> DataFrame:
     data, _ = _model_data(spark, root)
     return _value.holdout_errors(data)
