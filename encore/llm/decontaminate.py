@@ -6,12 +6,18 @@ differ by nearly the same amount. So shared q-grams are counted in bands of
 diagonals that overlap by half. A passage may start at any byte of an item: it
 slides along each band, and wherever it has enough of them it is aligned with
 the text there.
+
+Texts are searched in stretches that overlap by the length of a passage with its
+edits. Equal stretches of a text are searched once, so long runs of one
+character or phrase cost no more than a short one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,12 +34,32 @@ EDIT_RATE = 0.05
 #: Benchmark bytes that tasks hold at once; a larger benchmark takes several passes over the corpus.
 BLOCK_BYTES = 1_000_000
 _PLACES = 24
+#: Bytes from one stretch to the next (a multiple of many short periods), and those that neighbours share.
+STRETCH, SHARED = 840, 120
+#: Pairs of equal q-grams that are held at once, but for those of one stretch.
+_PAIRS = 1_000_000
 #: Passages aligned at once.
 _ALIGNED = 4096
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different stretches of each text: their bytes, offsets, and the text of each."""
+    parts, texts = [], []
+    for text, (begin, end) in enumerate(pairwise(offsets.tolist())):
+        seen = set()
+        for at in range(begin, max(end - SHARED, begin + 1), STRETCH):
+            part = data[at : min(at + STRETCH + SHARED, end)]
+            mark = blake2b(part, digest_size=16).digest()
+            if mark not in seen:
+                seen.add(mark)
+                parts.append(part)
+                texts.append(text)
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+    return np.concatenate([*parts, data[:0]]), np.concatenate(([0], np.cumsum(lengths))), np.array(texts, np.int64)
+
+
 class PassageIndex:
     """The q-grams of benchmark items, with their places."""
 
@@ -72,6 +98,13 @@ class PassageIndex:
         at, key, text = at[hit], key[hit], text[hit]
         if not len(at):
             return nothing
+        # No band spans two texts, so they can be taken in groups.
+        group = np.cumsum(self.times[key])[np.searchsorted(text, text, "right") - 1] // _PAIRS
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(at)]
+        return np.concatenate([self._passages(at[a:b], key[a:b], text[a:b]) for a, b in pairwise(cuts)])
+
+    def _passages(self, at: np.ndarray, key: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """The candidates from q-grams ``key`` at the places ``at`` of texts."""
         times = self.times[key]
         entry = np.arange(times.sum()) + np.repeat(self.first[key] - np.cumsum(times) + times, times)
         at, text, item, place = np.repeat(at, times), np.repeat(text, times), self.owner[entry], self.place[entry]
@@ -95,6 +128,7 @@ class PassageIndex:
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int]]:
         """Text, item, number of the item's passages that the text holds, and edits of the nearest one."""
+        data, offsets, text_of = stretches(data, offsets)
         rows = self.candidates(data, offsets)
         count = rows[:, 4] - rows[:, 3] + 1
         ends = np.cumsum(count)
@@ -113,7 +147,7 @@ class PassageIndex:
                 end = min((band[k] + 3) * width + self.size[item[k]], offsets[text[k] + 1])
                 edits[k] = fewest_edits(self.texts[item[k]], data[begin:end].tobytes())
             good = edits <= self.budget[item]
-            found.append(np.stack([text, item, start, edits], 1)[good])
+            found.append(np.unique(np.stack([text_of[text], item, start, edits], 1)[good], axis=0))
         if not sum(map(len, found)):
             return []
         each = pd.DataFrame(np.concatenate(found), columns=["text", "item", "start", "edits"]).groupby(["text", "item"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from encore.llm.components import connected_components
-from encore.llm.decontaminate import fewest_edits, find_benchmark_passages
+from encore.llm.decontaminate import PassageIndex, fewest_edits, find_benchmark_passages
 from encore.llm.jaccard_join import similar_text_components
 from encore.llm.piece_transducer import encode_pieces
 from encore.llm.repeated_spans import digest, remove_repeated_spans
@@ -123,6 +124,25 @@ def test_quotes_are_found_wherever_they_start(spark):
         assert 0 < rows[len(quotes) + k + 1].edits <= 3
 
 
+def test_repetitive_texts_are_searched_in_bounded_memory():
+    index = PassageIndex([1, 2], ["-" * 1000, "ab c" * 50])
+    texts = [b"-" * 1_000_000, b"x" + b"ab c" * 20_000, b"-" * 90, b""]
+    offsets = np.cumsum([0, *map(len, texts)])
+    tracemalloc.start()
+    found = index.find(np.frombuffer(b"".join(texts), np.uint8), offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(0, 0, 901, 0), (1, 1, 101, 0)] and peak < 500e6
+
+
+def test_passages_across_stretches_are_found():
+    item = words(14, 40)[:100]
+    index = PassageIndex([1], [item])
+    for place in range(700, 1000, 7):
+        text = (words(15, 400)[:place] + item[:50] + "#" + item[50:] + words(16, 400)).encode()
+        assert index.find(np.frombuffer(text, np.uint8), np.array([0, len(text)])) == [(0, 0, 1, 1)]
+
+
 def test_only_a_sites_repeated_lines_go(spark):
     texts = [f" Home | About \n{words(100 + k, 9)}\n\nshared by few" if k < 40 else words(7, 9) for k in range(60)]
     rows = {r.doc_id: r for r in drop_repeated_lines(table(spark, [*texts, None, ""]), ratio=0.5, least_pages=5).collect()}
