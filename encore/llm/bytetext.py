@@ -170,10 +170,10 @@ def examples(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.n
 
 
 class KnownLists:
-    """Lists of ids by 64-bit key, for what a task has worked out before.
+    """Lists of ids by 64-bit key, for what a worker process has worked out before.
 
-    They take up to about ``most`` bytes. A worker process outlives its tasks, so a
-    task calls :meth:`clear` when it ends.
+    They take up to about ``most`` bytes. The process outlives its tasks, so a
+    task calls :meth:`clear` when it ends, unless the next one needs the same lists.
     """
 
     def __init__(self, most: int = 48_000_000):

@@ -119,6 +119,25 @@ def _shard(doc_ids: list[int], lengths: list[int], ids: list[np.ndarray], bits:
         ["first_id", "n_tokens", "doc_ids", "lengths", "matrix"])
 
 
+def encode_shards(batches: Batches, tokenizer: str) -> Batches:
+    """The shards of one task. The pieces that it learns stay known to the next task of the same worker process."""
+    encoder = _encoder(tokenizer)
+    bits = max(16, (encoder.tokenizer.get_vocab_size() - 1).bit_length())
+    doc_ids, lengths, ids, size = [], [], [], 0
+    for batch in batches:
+        for rows, tokens, counts in encoder.encode(batch["text"]):
+            for doc_id, own in zip(batch["doc_id"][rows].to_pylist(), np.split(tokens, np.cumsum(counts)[:-1])):
+                if size and size + len(own) + 1 > SHARD_TOKENS:
+                    yield _shard(doc_ids, lengths, ids, bits)
+                    doc_ids, lengths, ids, size = [], [], [], 0
+                doc_ids.append(doc_id)
+                lengths.append(len(own) + 1)
+                ids += [own, np.array([END], np.uint32)]
+                size += len(own) + 1
+    if doc_ids:
+        yield _shard(doc_ids, lengths, ids, bits)
+
+
 def write_token_archive(docs: DataFrame, path: str, tokenizer: str) -> None:
     """Encode every text of ``docs`` (``doc_id``, ``text``) and write the archive to a new folder.
 
@@ -127,28 +146,11 @@ def write_token_archive(docs: DataFrame, path: str, tokenizer: str) -> None:
     in ascending order of id over the whole archive; ids are distinct and not null.
     """
 
-    def encode(batches: Batches) -> Batches:
-        encoder = _encoder(tokenizer)
-        bits = max(16, (encoder.tokenizer.get_vocab_size() - 1).bit_length())
-        doc_ids, lengths, ids, size = [], [], [], 0
-        for batch in batches:
-            for rows, tokens, counts in encoder.encode(batch["text"]):
-                for doc_id, own in zip(batch["doc_id"][rows].to_pylist(), np.split(tokens, np.cumsum(counts)[:-1])):
-                    if size and size + len(own) + 1 > SHARD_TOKENS:
-                        yield _shard(doc_ids, lengths, ids, bits)
-                        doc_ids, lengths, ids, size = [], [], [], 0
-                    doc_ids.append(doc_id)
-                    lengths.append(len(own) + 1)
-                    ids += [own, np.array([END], np.uint32)]
-                    size += len(own) + 1
-        if doc_ids:
-            yield _shard(doc_ids, lengths, ids, bits)
-        encoder.known.clear()
-
     docs = docs.select("doc_id", "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     files = max(1, total // TEXT_PER_FILE)
-    docs.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, SHARD).write.option("compression", "zstd").parquet(path)
+    docs.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id").mapInArrow(
+        lambda batches: encode_shards(batches, tokenizer), SHARD).write.option("compression", "zstd").parquet(path)
 
 
 def read_token_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -8,12 +8,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from encore.llm.lexical_search import build_index, search_index
 from encore.llm.token_alignment import NO_TOKENS, Tokens, align_tokens, compose, count_links, fragment
+from encore.llm.token_archive import PieceEncoder, encode_shards
 from encore.llm.token_counts import token_count
 from tests.llm.helpers import table, words
 
@@ -137,3 +139,13 @@ def test_search_equals_scores_of_all(spark):
     rows = spark.createDataFrame(items, "item_id long, text string")
     got = sorted(map(tuple, search_index(build_index(table(spark, texts).repartition(3)), rows, 20).collect()))
     assert got == ranked_by_hand(texts, dict(items).items(), 20)
+
+
+def test_next_task_knows_the_pieces_of_the_one_before(monkeypatch):
+    learned, learn = [], PieceEncoder._learn
+    monkeypatch.setattr(PieceEncoder, "_learn", lambda self, keys, pieces: (learned.append(len(pieces)), learn(self, keys, pieces))[1])
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [words(501, 300), words(502, 300)]})
+    first = list(encode_shards(iter([batch]), path("byte_bpe_50k.json")))
+    n = len(learned)
+    assert n and list(encode_shards(iter([batch]), path("byte_bpe_50k.json"))) == first
+    assert len(learned) == n
