@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from encore.plans import features
+from encore.plans import behaviour, features
 from encore.sources.store import load_store
 
 from .conftest import data_dir
@@ -25,3 +25,9 @@ def test_summary_deals_rows_by_customer_alone(spark, plan):
     text = plan(features.customer_summary(load_store(spark, data_dir("sf0.001"))))
     dealt = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
     assert [keys for keys in dealt if keys.startswith("customer_id,") and not re.fullmatch(r"customer_id, \d+", keys)] == []
+
+
+def test_monthly_buyers_keep_one_sketch_per_month(spark, plan):
+    text = plan(behaviour.approx_monthly_active_customers(load_store(spark, data_dir("sf0.001"))))
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\], functions=\[[^\]]*approx_count_distinct", text)
+    assert keys and set(keys) == {"month"}
