@@ -7,6 +7,7 @@ import re
 import pytest
 
 from encore.plans import behaviour, features
+from encore.runtime import configure
 from encore.sources.store import load_store
 
 from .conftest import data_dir
@@ -21,6 +22,12 @@ def plan(capsys):
     return text
 
 
+def test_larger_shuffles_get_more_partitions(spark):
+    configure(spark)
+    few, many = (spark.range(n).repartition("id").rdd.getNumPartitions() for n in (1_000, 16_000_000))
+    assert few < 4 < many
+
+
 def test_summary_deals_rows_by_customer_alone(spark, plan):
     text = plan(features.customer_summary(load_store(spark, data_dir("sf0.001"))))
     dealt = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
