@@ -22,10 +22,15 @@ def plan(capsys):
     return text
 
 
-def test_larger_shuffles_get_more_partitions(spark):
+def test_larger_shuffles_get_more_tasks(spark):
     configure(spark)
-    few, many = (spark.range(n).repartition("id").rdd.getNumPartitions() for n in (1_000, 16_000_000))
-    assert few < 4 < many
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        few, many = (spark.range(n).repartition("id").rdd.getNumPartitions() for n in (1_000, 16_000_000))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few < 8 < many
 
 
 def test_summary_deals_rows_by_customer_alone(spark, plan):
